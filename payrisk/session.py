@@ -35,3 +35,27 @@ def fingerprint(*parts: str) -> str:
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder below the shared root owned by one job over one set of inputs."""
     return f"{shared_root(spark)}/payrisk/{job}/{fingerprint(*inputs)}"
+
+
+def input_signature(spark: SparkSession, *paths: str) -> list[str]:
+    """Path, size and modification time of each input, for naming stored results.
+
+    A stored model or table named from this signature is reused only while
+    its inputs are unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        out.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return out
+
+
+def path_exists(spark: SparkSession, p: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(p)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
