@@ -211,3 +211,11 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def approx_unique_cards(spark: SparkSession, data_dir: str, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct cards per id_user of the train transactions (HyperLogLog++)."""
+    tx = tables.read_transactions(spark, table_path(data_dir, "train_transactions"))
+    return tx.groupBy("id_user").agg(
+        F.approx_count_distinct("card_mask_hash", relative_error).cast("bigint").alias("cards_est")
+    )
