@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.countries import country_differs
 from payrisk.functions.numeric import any_flag, flag, percent, ratio, rounded_percent
+from payrisk.functions.text import name_in_email
 from payrisk.functions.time import MICROS_PER_SECOND, epoch_micros, is_night
 from payrisk.operators import features as feat
 from payrisk.operators.distributions import approx_quantiles, box_summary, kernel_density
@@ -42,30 +44,29 @@ def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataF
         F.count("*").alias("tx_count"),
         any_flag(F.col("error_group") == "fraud").alias("has_fraud_error"),
         any_flag(is_night("timestamp_tr")).alias("has_night"),
-        F.count("card_country").alias("_n_cc"),
-        F.min("card_country").alias("_cc_min"),
-        F.max("card_country").alias("_cc_max"),
-        F.count_distinct("card_mask_hash").alias("unique_cards"),
+        F.count_if(F.col("card_country").isNull()).alias("_cc_null"),
         F.count_if(F.col("status") == "success").alias("success_rows"),
         F.min(epoch_micros("timestamp_tr")).alias("_first"),
     )
-    names = (
-        feat.holder_email_pairs(feat.user_holders(tx), users)
-        .groupBy("id_user").agg(F.max("match").alias("_nm"))
+    u = labelled_users(users, label).select("id_user", label, "reg_country", "timestamp_reg", "email")
+    values = feat.transaction_values(tx).where(F.col("kind").isin("card", "holder", "card_country"))
+    kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
+    per_value = values.join(u.select("id_user", "email", "reg_country"), "id_user").groupBy("id_user").agg(
+        F.count_if(kind == "card").alias("_cards"),
+        any_flag((kind == "holder") & name_in_email(value, F.col("email"))).alias("_nm"),
+        any_flag((kind == "card_country") & country_differs(value, reg, "both_known")).alias("_cc_diff"),
     )
-    u = labelled_users(users, label).select("id_user", label, "reg_country", "timestamp_reg")
-    j = u.join(per_user, "id_user").join(names, "id_user", "left")
-    reg = F.col("reg_country")
-    same = F.col("_cc_min").eqNullSafe(reg) & F.col("_cc_max").eqNullSafe(reg)
+    j = u.join(per_user, "id_user").join(per_value, "id_user", "left")
+    cc_diff = F.coalesce(F.col("_cc_diff"), F.lit(0)) == 1
     return j.select(
         "id_user",
         label,
         F.col("tx_count").cast("bigint").alias("tx_count"),
         "has_fraud_error",
         "has_night",
-        flag((F.col("_n_cc") < F.col("tx_count")) | reg.isNull() | ~same).alias("mismatch_any"),
-        flag(reg.isNotNull() & F.col("_cc_min").isNotNull() & ~same).alias("mismatch_known"),
-        F.col("unique_cards").cast("bigint").alias("unique_cards"),
+        flag((F.col("_cc_null") > 0) | reg.isNull() | cc_diff).alias("mismatch_any"),
+        flag(cc_diff).alias("mismatch_known"),
+        F.coalesce(F.col("_cards"), F.lit(0)).cast("bigint").alias("unique_cards"),
         F.col("success_rows").cast("bigint").alias("success_rows"),
         (F.col("success_rows") / F.col("tx_count")).alias("success_rate"),
         ((F.col("_first") - epoch_micros("timestamp_reg")) / F.lit(float(MICROS_PER_SECOND))).alias("delay"),

@@ -1,14 +1,20 @@
 """Per-user fraud signals from users and their payment attempts.
 
-Plan shape: the transaction side is reduced to one row per user *before* any
-join, with aggregates that combine partially on each map task, so an account
-holding a large share of all rows never lands whole in one task. Country
-mismatch needs only the smallest and largest card country of a user (a user
-has a country other than ``b`` unless both equal ``b``), which keeps the
-reduction free of per-row joins. Name matching works on the distinct
-(user, holder) pairs, joined to the users' emails. The reduced tables are
-then left-joined onto the users, which keeps inactive users and drops
-transactions of unknown users.
+Plan shape: the transaction side is reduced before any join, in two
+aggregations that combine partially on every map task, so an account holding
+a large share of all rows never lands whole in one task:
+
+* numeric partials per user (earliest attempt, night flag, amount and success
+  counts, fraud error), all fixed-width buffers, so Spark hash-aggregates them;
+* the distinct (user, kind, value) pairs of cards, holder names, card
+  countries and payment countries. A user has few distinct values of each, so
+  this table is small next to the transactions.
+
+Only the pairs are joined to the users (email, registration country) to
+decide name matches and country mismatches; the per-user results are then
+left-joined onto the users, which keeps inactive users and drops
+transactions of unknown users. Both reduced tables merge by min, max, sum and
+union, which the incremental and streaming jobs rely on.
 """
 
 from __future__ import annotations
@@ -41,55 +47,68 @@ FLAG_COLUMNS = [
 
 COUNT_COLUMNS = ["total_transactions", "total_unique_cards", "failed_tx_count"]
 
+# Kinds of the distinct per-user values and the transaction column of each.
+VALUE_KINDS = {
+    "card": "card_mask_hash",
+    "holder": "card_holder",
+    "card_country": "card_country",
+    "payment_country": "payment_country",
+}
+
 
 def has_label(users: DataFrame, label: str = "is_fraud") -> bool:
     return label in users.columns
 
 
-def transaction_partials(tx: DataFrame, night_hours: tuple[int, int] = (0, 5)) -> DataFrame:
-    """One row per ``id_user`` of the transactions with mergeable partial signals.
-
-    Columns: first_tx_micros (earliest attempt), night (0/1), cc_min, cc_max,
-    pc_min, pc_max (smallest and largest non-null card and payment country),
-    n_amount (non-null, non-NaN amounts), n_success (status 'success'),
-    fraud_error (0/1). Every column combines across batches by min, max or sum.
-    """
+def partial_aggregates(night_hours: tuple[int, int] = (0, 5)) -> list[Column]:
     amount_known = F.col("amount").isNotNull() & ~F.isnan("amount")
-    return tx.groupBy("id_user").agg(*partial_aggregates(amount_known, night_hours))
-
-
-def partial_aggregates(amount_known: Column, night_hours: tuple[int, int] = (0, 5)) -> list[Column]:
     return [
         F.min(epoch_micros("timestamp_tr")).alias("first_tx_micros"),
         any_flag(is_night("timestamp_tr", *night_hours)).alias("night"),
-        F.min("card_country").alias("cc_min"),
-        F.max("card_country").alias("cc_max"),
-        F.min("payment_country").alias("pc_min"),
-        F.max("payment_country").alias("pc_max"),
         F.count_if(amount_known).alias("n_amount"),
         F.count_if(F.col("status") == "success").alias("n_success"),
         any_flag(F.col("error_group") == "fraud").alias("fraud_error"),
     ]
 
 
+def transaction_partials(tx: DataFrame, night_hours: tuple[int, int] = (0, 5)) -> DataFrame:
+    """One row per ``id_user`` of the transactions with mergeable numeric partials.
+
+    Columns: first_tx_micros (earliest attempt), night (0/1), n_amount
+    (non-null, non-NaN amounts), n_success (status 'success'), fraud_error (0/1).
+    """
+    return tx.groupBy("id_user").agg(*partial_aggregates(night_hours))
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine several partial rows of the same user into one."""
     return partials.groupBy("id_user").agg(
         F.min("first_tx_micros").alias("first_tx_micros"),
         F.max("night").alias("night"),
-        F.min("cc_min").alias("cc_min"),
-        F.max("cc_max").alias("cc_max"),
-        F.min("pc_min").alias("pc_min"),
-        F.max("pc_max").alias("pc_max"),
         F.sum("n_amount").alias("n_amount"),
         F.sum("n_success").alias("n_success"),
         F.max("fraud_error").alias("fraud_error"),
     )
 
 
-def user_cards(tx: DataFrame) -> DataFrame:
-    """Distinct non-null (id_user, card_mask_hash) pairs."""
-    return tx.where(F.col("card_mask_hash").isNotNull()).select("id_user", "card_mask_hash").distinct()
+def transaction_values(tx: DataFrame) -> DataFrame:
+    """Distinct non-null (id_user, kind, value) of cards, holders and countries."""
+    arr = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in VALUE_KINDS.items()])
+    pairs = tx.select("id_user", F.explode(arr).alias("_v")).select("id_user", "_v.kind", "_v.value")
+    return pairs.where(F.col("value").isNotNull()).distinct()
+
+
+def value_signals(values: DataFrame, users: DataFrame, min_length: int = 3) -> DataFrame:
+    """Per known user: n_cards, name_match, cc_mismatch and pc_mismatch (left_known policy)."""
+    u = users.select("id_user", "email", "reg_country")
+    j = values.join(u, "id_user")
+    kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
+    return j.groupBy("id_user").agg(
+        F.count_if(kind == "card").alias("n_cards"),
+        any_flag((kind == "holder") & name_in_email(value, F.col("email"), min_length)).alias("name_match"),
+        any_flag((kind == "card_country") & country_differs(value, reg, "left_known")).alias("cc_mismatch"),
+        any_flag((kind == "payment_country") & country_differs(value, reg, "left_known")).alias("pc_mismatch"),
+    )
 
 
 def user_holders(tx: DataFrame) -> DataFrame:
@@ -116,27 +135,16 @@ def holder_token_rows(holders: DataFrame, users: DataFrame, min_length: int = 3)
     )
 
 
-def _mismatch(lo: str, hi: str, reg: Column) -> Column:
-    # Some non-null country differs from reg unless the smallest and the
-    # largest both equal it (a null reg differs from every country).
-    return F.col(lo).isNotNull() & ~(F.col(lo).eqNullSafe(reg) & F.col(hi).eqNullSafe(reg))
-
-
 def assemble(
     users: DataFrame,
     partials: DataFrame,
-    cards: DataFrame,
-    matches: DataFrame,
+    signals: DataFrame,
     label: str = "is_fraud",
     instant_seconds: float = 60.0,
 ) -> DataFrame:
-    """Feature table from per-user partials, card counts and name matches.
-
-    ``cards`` has (id_user, n_cards); ``matches`` has (id_user, name_match).
-    """
+    """Feature table from numeric partials and ``value_signals`` per user."""
     keep = ["id_user", "traffic_type"] + ([label] if has_label(users, label) else [])
-    u = users.select(*keep, "timestamp_reg", "reg_country")
-    reg = F.col("reg_country")
+    u = users.select(*keep, "timestamp_reg")
     delay_micros = F.col("first_tx_micros") - epoch_micros("timestamp_reg")
     n_amount = F.coalesce(F.col("n_amount"), F.lit(0)).cast("bigint")
     n_success = F.coalesce(F.col("n_success"), F.lit(0)).cast("bigint")
@@ -145,19 +153,23 @@ def assemble(
         .when(n_success > 0, F.lit(float("inf")))
         .otherwise(F.lit(0.0))
     )
-    joined = u.join(partials, "id_user", "left").join(cards, "id_user", "left").join(matches, "id_user", "left")
+
+    def zero(c: str, kind: str = "int") -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast(kind)
+
+    joined = u.join(partials, "id_user", "left").join(signals, "id_user", "left")
     return joined.select(
         *keep,
         flag(delay_micros < F.lit(int(instant_seconds * MICROS_PER_SECOND))).alias("is_instant_registration"),
-        F.coalesce(F.col("night"), F.lit(0)).cast("int").alias("has_night_tx"),
-        flag(_mismatch("cc_min", "cc_max", reg)).alias("is_country_mismatch"),
-        flag(_mismatch("pc_min", "pc_max", reg)).alias("is_pay_mismatch"),
+        zero("night").alias("has_night_tx"),
+        zero("cc_mismatch").alias("is_country_mismatch"),
+        zero("pc_mismatch").alias("is_pay_mismatch"),
         n_amount.alias("total_transactions"),
-        F.coalesce(F.col("n_cards"), F.lit(0)).cast("bigint").alias("total_unique_cards"),
+        zero("n_cards", "bigint").alias("total_unique_cards"),
         success_rate.alias("success_rate"),
         (n_amount - n_success).alias("failed_tx_count"),
-        F.coalesce(F.col("fraud_error"), F.lit(0)).cast("int").alias("has_fraud_error"),
-        F.coalesce(F.col("name_match"), F.lit(0)).cast("int").alias("has_name_email_match"),
+        zero("fraud_error").alias("has_fraud_error"),
+        zero("name_match").alias("has_name_email_match"),
     )
 
 
@@ -175,12 +187,8 @@ def user_features(
     label column is copied when present.
     """
     partials = transaction_partials(tx, night_hours)
-    cards = user_cards(tx).groupBy("id_user").agg(F.count("*").alias("n_cards"))
-    matches = (
-        holder_email_pairs(user_holders(tx), users, min_token_length)
-        .groupBy("id_user").agg(F.max("match").alias("name_match"))
-    )
-    return assemble(users, partials, cards, matches, label, instant_seconds)
+    signals = value_signals(transaction_values(tx), users, min_token_length)
+    return assemble(users, partials, signals, label, instant_seconds)
 
 
 def seconds_to_first_tx(users: DataFrame, tx: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-user signal state kept as versioned tables, merged one named batch at a time.
 
-Each merge writes a new version folder ``v{N}`` holding the merged partial
-signals, the distinct (user, card) and (user, holder) pairs, the published
+Each merge writes a new version folder ``v{N}`` holding the merged numeric
+partials, the distinct (user, kind, value) pairs, the published
 feature table and, last, the list of merged batch names. A version counts
 only once its batch list is committed (``batches/_SUCCESS``), so a stop in the
 middle of a merge leaves the previous version current, and replaying a batch
@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
 class UserSignalState:
     """Versioned per-user signal state below ``root``."""
 
-    PARTS = ("partials", "cards", "holders", "features", "batches")
+    PARTS = ("partials", "values", "features", "batches")
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, label: str = "is_fraud"):
         self.spark = spark
@@ -66,10 +66,8 @@ class UserSignalState:
         """The published per-user table of the current version."""
         v = self.current()
         if v == 0:
-            empty = self.users.limit(0).select("id_user").withColumn("card_mask_hash", F.lit(None).cast("string"))
-            return self._assemble(
-                feat.transaction_partials(self._empty_tx()), empty, empty.withColumnRenamed("card_mask_hash", "card_holder")
-            )
+            empty = self._empty_tx()
+            return self._assemble(feat.transaction_partials(empty), feat.transaction_values(empty))
         return self._read(v, "features")
 
     def _empty_tx(self) -> DataFrame:
@@ -78,10 +76,8 @@ class UserSignalState:
         schema = ddl([(n, "timestamp" if n == "timestamp_tr" else t) for n, t in TRANSACTIONS])
         return self.spark.createDataFrame([], schema)
 
-    def _assemble(self, partials: DataFrame, cards: DataFrame, holders: DataFrame) -> DataFrame:
-        counts = cards.groupBy("id_user").agg(F.count("*").alias("n_cards"))
-        matches = feat.holder_email_pairs(holders, self.users).groupBy("id_user").agg(F.max("match").alias("name_match"))
-        return feat.assemble(self.users, partials, counts, matches, self.label)
+    def _assemble(self, partials: DataFrame, values: DataFrame) -> DataFrame:
+        return feat.assemble(self.users, partials, feat.value_signals(values, self.users), self.label)
 
     def merge(self, batch: DataFrame, name: str) -> bool:
         """Merge one batch of transactions (times as instants) under ``name``.
@@ -92,19 +88,15 @@ class UserSignalState:
         names = self.merged_batches()
         if name in names:
             return False
-        new = v + 1
-        out = f"{self.root}/v{new}"
+        out = f"{self.root}/v{v + 1}"
         part = feat.transaction_partials(batch)
-        cards = feat.user_cards(batch)
-        holders = feat.user_holders(batch)
+        values = feat.transaction_values(batch)
         if v > 0:
             part = feat.merge_partials(self._read(v, "partials").unionByName(part))
-            cards = self._read(v, "cards").unionByName(cards).distinct()
-            holders = self._read(v, "holders").unionByName(holders).distinct()
+            values = self._read(v, "values").unionByName(values).distinct()
         part = sinks.write_and_read(part, f"{out}/partials")
-        cards = sinks.write_and_read(cards, f"{out}/cards")
-        holders = sinks.write_and_read(holders, f"{out}/holders")
-        sinks.write_table(self._assemble(part, cards, holders), f"{out}/features")
+        values = sinks.write_and_read(values, f"{out}/values")
+        sinks.write_table(self._assemble(part, values), f"{out}/features")
         listed = sorted(names | {name})
         sinks.write_table(self.spark.createDataFrame([(n,) for n in listed], "batch string"), f"{out}/batches")
         self._made.append(out)
