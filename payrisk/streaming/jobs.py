@@ -114,11 +114,14 @@ def streaming_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_payment_features(spark, p, job_folder(spark, "streaming_payment_features", p))
 
 
-def stream_payment_scores(spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_payment_scores(
+    spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None, stream_path: str | None = None
+) -> DataFrame:
     """Score streamed payments with the stored payment model, fitted once on a
-    static read and never refitted while the stream runs."""
+    static read of ``data_dir``'s payment table and never refitted while the
+    stream runs. The stream reads ``stream_path`` (default: that same table)."""
     prep, model, _ = fit_payment_model(spark, data_dir)
-    p = table_path(data_dir, "payment_log")
+    p = stream_path or table_path(data_dir, "payment_log")
     src = with_calendar(read_stream(spark, p, schemas.ddl(schemas.PAYMENTS), max_files))
     scores = fraud_scores(model, src, prep, ["transaction_id"])
     q = (
