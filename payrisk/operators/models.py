@@ -7,6 +7,9 @@ classes weigh the same in training.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -25,6 +28,20 @@ def design(df: DataFrame, prep: Preprocessor, keep: list[str]) -> DataFrame:
     return df.select(*keep, array_to_vector(prep.features()).alias("features"))
 
 
+# Rows per training partition: small enough to spread a modest table over the
+# cores, large enough that per-task overhead does not dominate the many
+# passes of an iterative fit.
+ROWS_PER_PARTITION = 5_000
+
+
+def training_input(data: DataFrame, rows: int) -> DataFrame:
+    """Spread the design matrix over about one partition per core (fewer for a
+    small table) and keep it in memory (spilling to disk) for the fit's passes."""
+    spark = data.sparkSession
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
+    return data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_boosted_trees(
     train: DataFrame,
     prep: Preprocessor,
@@ -38,12 +55,15 @@ def fit_boosted_trees(
     """Gradient-boosted trees on balanced weights."""
     weighted = balanced_weights(train, label, "weight")
     data = design(weighted, prep, [F.col(label).cast("double").alias("label"), "weight"])
+    data = training_input(data, weighted.count())
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds, stepSize=step,
-        maxDepth=depth, minInstancesPerNode=min_rows_per_leaf, seed=seed, cacheNodeIds=True,
-        checkpointInterval=10,
+        maxDepth=depth, minInstancesPerNode=min_rows_per_leaf, seed=seed, checkpointInterval=10,
     )
-    return gbt.fit(data)
+    try:
+        return gbt.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_logistic(
@@ -60,13 +80,16 @@ def fit_logistic(
     """
     weighted = balanced_weights(train, label, "weight")
     n = weighted.count()
-    data = design(weighted, prep, [F.col(label).cast("double").alias("label"), "weight"])
+    data = training_input(design(weighted, prep, [F.col(label).cast("double").alias("label"), "weight"]), n)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter,
         regParam=1.0 / (inverse_strength * max(n, 1)), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, tol=1e-8,
+        fitIntercept=True,
     )
-    return lr.fit(data)
+    try:
+        return lr.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fraud_scores(model, df: DataFrame, prep: Preprocessor, keep: list[str], out: str = "fraud_score") -> DataFrame:
