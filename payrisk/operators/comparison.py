@@ -18,6 +18,7 @@ from payrisk.functions.text import name_in_email
 from payrisk.functions.time import MICROS_PER_SECOND, epoch_micros, is_night
 from payrisk.operators import features as feat
 from payrisk.operators.distributions import approx_quantiles, box_summary, kernel_density
+from payrisk.operators.skew import salted_user_join
 
 LABEL = "is_fraud"
 
@@ -51,11 +52,12 @@ def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataF
     u = labelled_users(users, label).select("id_user", label, "reg_country", "timestamp_reg", "email")
     values = feat.transaction_values(tx).where(F.col("kind").isin("card", "holder", "card_country"))
     kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
-    per_value = values.join(u.select("id_user", "email", "reg_country"), "id_user").groupBy("id_user").agg(
+    joined = salted_user_join(values, u.select("id_user", "email", "reg_country"), "value")
+    per_value = joined.groupBy("id_user", "_salt").agg(
         F.count_if(kind == "card").alias("_cards"),
         any_flag((kind == "holder") & name_in_email(value, F.col("email"))).alias("_nm"),
         any_flag((kind == "card_country") & country_differs(value, reg, "both_known")).alias("_cc_diff"),
-    )
+    ).groupBy("id_user").agg(F.sum("_cards").alias("_cards"), F.max("_nm").alias("_nm"), F.max("_cc_diff").alias("_cc_diff"))
     j = u.join(per_user, "id_user").join(per_value, "id_user", "left")
     cc_diff = F.coalesce(F.col("_cc_diff"), F.lit(0)) == 1
     return j.select(

@@ -26,6 +26,7 @@ from payrisk.functions.countries import country_differs
 from payrisk.functions.numeric import any_flag, flag
 from payrisk.functions.text import holder_tokens, name_in_email
 from payrisk.functions.time import MICROS_PER_SECOND, elapsed_seconds, epoch_micros, is_night
+from payrisk.operators.skew import salted_user_join
 
 SIGNAL_COLUMNS = [
     "is_instant_registration",
@@ -99,16 +100,26 @@ def transaction_values(tx: DataFrame) -> DataFrame:
 
 
 def value_signals(values: DataFrame, users: DataFrame, min_length: int = 3) -> DataFrame:
-    """Per known user: n_cards, name_match, cc_mismatch and pc_mismatch (left_known policy)."""
+    """Per known user: n_cards, name_match, cc_mismatch and pc_mismatch (left_known policy).
+
+    Users with very many distinct values are spread over sub-keys (see
+    ``payrisk.operators.skew``) and combined in a second aggregation.
+    """
     u = users.select("id_user", "email", "reg_country")
-    j = values.join(u, "id_user")
+    j = salted_user_join(values, u, "value")
     kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
-    return j.groupBy("id_user").agg(
+    partial = j.groupBy("id_user", "_salt").agg(
         F.count_if(kind == "card").alias("n_cards"),
         any_flag((kind == "holder") & name_in_email(value, F.col("email"), min_length)).alias("name_match"),
         any_flag((kind == "card_country") & country_differs(value, reg, "left_known")).alias("cc_mismatch"),
         any_flag((kind == "payment_country") & country_differs(value, reg, "left_known")).alias("pc_mismatch"),
     )
+    return partial.groupBy("id_user").agg(
+        F.sum("n_cards").alias("n_cards"),
+        F.max("name_match").alias("name_match"),
+        F.max("cc_mismatch").alias("cc_mismatch"),
+        F.max("pc_mismatch").alias("pc_mismatch"),
+    )
 
 
 def user_holders(tx: DataFrame) -> DataFrame:
@@ -120,7 +131,7 @@ def holder_email_pairs(holders: DataFrame, users: DataFrame, min_length: int = 3
     """Distinct (id_user, card_holder, email) with ``match`` 0/1, for known users
     whose holder and email are both non-null."""
     emails = users.select("id_user", "email").where(F.col("email").isNotNull())
-    return holders.join(emails, "id_user").select(
+    return salted_user_join(holders, emails, "card_holder").select(
         "id_user", "card_holder", "email",
         flag(name_in_email("card_holder", "email", min_length)).alias("match"),
     )
@@ -129,7 +140,7 @@ def holder_email_pairs(holders: DataFrame, users: DataFrame, min_length: int = 3
 def holder_token_rows(holders: DataFrame, users: DataFrame, min_length: int = 3) -> DataFrame:
     """One row per token longer than two characters of each distinct triple."""
     emails = users.select("id_user", "email").where(F.col("email").isNotNull())
-    return holders.join(emails, "id_user").select(
+    return salted_user_join(holders, emails, "card_holder").select(
         "id_user", "card_holder", "email",
         F.explode(holder_tokens("card_holder", min_length)).alias("token"),
     )
@@ -200,11 +211,27 @@ def seconds_to_first_tx(users: DataFrame, tx: DataFrame) -> DataFrame:
 
 
 def mismatch_policies(users: DataFrame, tx: DataFrame) -> DataFrame:
-    """Per active known user, the card-country flag under each null policy."""
-    enriched = tx.select("id_user", "card_country").join(users.select("id_user", "reg_country"), "id_user")
-    a, b = F.col("card_country"), F.col("reg_country")
-    return enriched.groupBy("id_user").agg(
-        *[any_flag(country_differs(a, b, p)).alias(p) for p in ("left_known", "null_differs", "both_known")]
+    """Per active known user, the card-country flag under each null policy.
+
+    A user's flags need only whether some card country is null (a count) and
+    which distinct non-null card countries differ from the registration
+    country, so the transactions are reduced before the join.
+    """
+    nulls = tx.groupBy("id_user").agg(F.count_if(F.col("card_country").isNull()).alias("_nulls"))
+    countries = tx.where(F.col("card_country").isNotNull()).select("id_user", F.col("card_country").alias("value")).distinct()
+    u = users.select("id_user", "reg_country")
+    differs = salted_user_join(countries, u, "value").groupBy("id_user", "_salt").agg(
+        any_flag(F.col("value") != F.col("reg_country")).alias("_diff")
+    ).groupBy("id_user").agg(F.max("_diff").alias("_diff"))
+    j = u.join(nulls, "id_user").join(differs, "id_user", "left")
+    reg = F.col("reg_country")
+    known = F.coalesce(F.col("_diff"), F.lit(0)) == 1
+    some_country = F.col("_diff").isNotNull()
+    return j.select(
+        "id_user",
+        flag(some_country & (reg.isNull() | known)).alias("left_known"),
+        flag((F.col("_nulls") > 0) | reg.isNull() | known).alias("null_differs"),
+        flag(reg.isNotNull() & known).alias("both_known"),
     )
 
 

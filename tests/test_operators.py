@@ -154,3 +154,15 @@ def test_signal_correlation_matches_numpy_and_nulls_constants(spark):
     assert got[("is_fraud", "is_fraud")] == 1.0
     red = cmp.signal_redundancy(cmp.signal_correlation(df)).first()
     assert red.mean_abs_r is None and red.verdict is None
+
+
+def test_salted_join_equals_plain_join_with_hot_user(spark):
+    from payrisk.operators.skew import salted_user_join
+
+    rows = [(1, f"card{i}") for i in range(500)] + [(2, "x"), (2, "y"), (3, "z"), (9, "orphan")]
+    pairs = spark.createDataFrame(rows, "id_user long, value string")
+    users = spark.createDataFrame([(1, "a@b"), (2, "c@d"), (3, None)], "id_user long, email string")
+    got = salted_user_join(pairs, users, "value", hot_rows=100, salts=8)
+    assert got.select("_salt").distinct().count() > 1
+    plain = pairs.join(users, "id_user")
+    assert sorted(map(tuple, got.drop("_salt").collect())) == sorted(map(tuple, plain.collect()))
