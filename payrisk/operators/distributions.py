@@ -17,6 +17,10 @@ from payrisk.operators.ranking import running_totals
 
 BOX_COLUMNS = ["q1", "median", "q3", "low_whisker", "high_whisker", "outliers"]
 
+# Largest number of distinct values per group that Spark's exact percentile
+# may hold in one task's buffer; groups with more use distributed ranks.
+IN_MEMORY_DISTINCT = 1_000_000
+
 
 def _groups(group_cols):
     return list(group_cols) if group_cols else []
@@ -34,10 +38,15 @@ def exact_quantiles(
     probs: dict[str, float],
     group_cols=(),
     counts: DataFrame | None = None,
+    in_memory_distinct: int | None = None,
 ) -> DataFrame:
     """One row per group: ``_n`` (rows) and one column per entry of ``probs``,
     each the linearly interpolated quantile (position p x (n - 1) in sorted order).
 
+    Groups whose distinct values fit one buffer use Spark's exact percentile
+    over (value, count); wider ones find the values at the needed ranks with
+    distributed running totals.
+
     ``df`` must hold no null or NaN in ``value_col``. Groups are meant to be
     few (a class or category label): the table of wanted ranks, groups x
     quantiles x 2 rows, is broadcast.
@@ -47,6 +56,16 @@ def exact_quantiles(
     counts = counts if counts is not None else value_counts(df, value_col, groups)
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
+    widest = counts.groupBy(*gkeys).count().agg(F.max("count")).first()[0] or 0
+    limit = IN_MEMORY_DISTINCT if in_memory_distinct is None else in_memory_distinct
+    if widest <= limit:
+        # Every group's distinct values fit one buffer: one aggregation.
+        v = F.col(value_col).cast("double")
+        out = counts.groupBy(*gkeys).agg(
+            F.sum("_c").alias("_n"),
+            *[F.percentile(v, float(p), F.col("_c").cast("bigint")).alias(n) for n, p in probs.items()],
+        )
+        return out.drop("_g") if not groups else out
     ranked = running_totals(counts, value_col, F.col("_c"), gkeys, "_cum")
     sizes = counts.groupBy(*gkeys).agg(F.sum("_c").alias("_n"))
     names = list(probs)

@@ -179,7 +179,10 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table is computed once and shared by every section.
     """
     side = train_side(spark, data_dir)
-    signals = cmp.report_signals(side.users, side.transactions)
+    # One row per labelled active user, shared by most sections: written once
+    # to the checkpoint folder so every section reads it instead of
+    # recomputing it from the transactions.
+    signals = cmp.report_signals(side.users, side.transactions).checkpoint(eager=True)
     users = side.users
     ltx = cmp.labelled_transactions(side.users, side.transactions)
 

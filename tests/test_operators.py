@@ -42,9 +42,10 @@ def test_exact_quantiles_match_numpy(spark):
     rnd = random.Random(5)
     vals = [float(rnd.choice([0, 1, 1, 2, 3, 5, 8, 100])) + (rnd.random() if rnd.random() < 0.5 else 0) for _ in range(501)]
     df = spark.createDataFrame([(x,) for x in vals], "v double")
-    q = exact_quantiles(df, "v", {"q1": 0.25, "median": 0.5, "q95": 0.95}).first()
-    for name, p in (("q1", 0.25), ("median", 0.5), ("q95", 0.95)):
-        assert q[name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+    for limit in (None, 0):  # in one buffer, and by distributed ranks
+        q = exact_quantiles(df, "v", {"q1": 0.25, "median": 0.5, "q95": 0.95}, in_memory_distinct=limit).first()
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q95", 0.95)):
+            assert q[name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
 
 
 def test_box_summary_whiskers_and_outliers(spark):
