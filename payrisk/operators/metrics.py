@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.operators.ranking import running_totals
+from payrisk.operators.ranking import largest_group, running_totals
 
 
 def _pos_neg(df: DataFrame, label: str) -> list[Column]:
@@ -21,7 +21,7 @@ def _auc_from_table(tab: DataFrame, order_col: str, exact: bool) -> DataFrame:
     Pairs with the same score (or range) count one half.
     """
     if exact:
-        ranked = running_totals(tab, order_col, F.col("_neg"), (), "_cumneg")
+        ranked = running_totals(tab, order_col, F.col("_neg"), (), "_cumneg", group_rows=largest_group(tab))
     else:
         w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = tab.withColumn("_cumneg", F.sum("_neg").over(w))

@@ -17,6 +17,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups up to this many rows may be ordered inside one task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, group_cols=()) -> int:
+    """Row count of the largest group (one small aggregation)."""
+    if not group_cols:
+        return df.count()
+    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+
+
 def _ranges(df: DataFrame, key: str, buckets: int) -> list[float]:
     if buckets <= 1:
         return [-math.inf, math.inf]
@@ -34,14 +45,24 @@ def running_totals(
     out_col: str = "cum",
     tiebreak: tuple[str, ...] | list[str] = (),
     buckets: int | None = None,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """Append ``out_col``: the inclusive running sum of ``weight`` (default 1)
     within each group, ordered by the numeric ``order_col`` then ``tiebreak``.
 
-    ``order_col`` must not be NaN; +/-Infinity sort last / first.
+    ``order_col`` must not be NaN; +/-Infinity sort last / first. When the
+    caller knows the largest group has at most ``SINGLE_TASK_ROWS`` rows
+    (``group_rows``), a plain window orders each group in one task.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
+    if group_rows is not None and group_rows <= SINGLE_TASK_ROWS:
+        w_all = (
+            Window.partitionBy(*group_cols)
+            .orderBy(F.col(order_col), *[F.col(c) for c in tiebreak])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return df.withColumn(out_col, F.sum(weight if weight is not None else F.lit(1)).over(w_all))
     n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     w = weight if weight is not None else F.lit(1)
     keyed = df.withColumn("_rk", F.col(order_col).cast("double")).withColumn("_rw", w.cast("bigint") if weight is None else w)
@@ -60,7 +81,7 @@ def running_totals(
     # ``local`` is already partitioned by (group, range); the offsets table is
     # small and is either shuffled to it or broadcast by adaptive execution.
     joined = local.join(offsets, [*group_cols, "_rb"])
-    return joined.withColumn(out_col, F.col("_rl") + F.col("_ro")).drop("_rk", "_rw", "_rb", "_rl", "_ro")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_rl") + F.col("_ro")).alias(out_col))
 
 
 def dense_rank_by_count(
@@ -71,5 +92,5 @@ def dense_rank_by_count(
     ``df`` has one row per value.
     """
     neg = df.withColumn("_neg", -F.col(count_col))
-    ranked = running_totals(neg, "_neg", None, (), out_col, tiebreak=(value_col,))
+    ranked = running_totals(neg, "_neg", None, (), out_col, tiebreak=(value_col,), group_rows=largest_group(df))
     return ranked.drop("_neg").withColumn(out_col, F.col(out_col).cast("int"))

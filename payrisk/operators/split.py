@@ -48,7 +48,8 @@ def stratified_split(
     sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
     quotas = holdout_quotas(sizes, fraction)
     hashed = labelled.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = running_totals(hashed, "_h", None, [label], "_rank", tiebreak=(key,))
+    largest = max(sizes.values(), default=0)
+    ranked = running_totals(hashed, "_h", None, [label], "_rank", tiebreak=(key,), group_rows=largest)
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col(label) == c, F.lit(q)).otherwise(quota)

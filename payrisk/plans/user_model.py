@@ -21,7 +21,7 @@ from payrisk.operators.encoding import apply_target_encoding, fit_target_encodin
 from payrisk.operators.metrics import classification_report, roc_auc
 from payrisk.operators.models import decisions, fit_boosted_trees, fraud_scores
 from payrisk.operators.preprocessing import Preprocessor, balanced_weights as add_weights, fit_preprocessor
-from payrisk.operators.ranking import running_totals
+from payrisk.operators.ranking import largest_group, running_totals
 from payrisk.operators.split import stratified_split as split_rows
 from payrisk.plans import features as feature_jobs
 from payrisk.session import input_signature, job_folder, path_exists
@@ -154,7 +154,7 @@ def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     tab = long.groupBy("signal", "v").agg(
         F.count_if(F.col(LABEL) == 1).alias("_pos"), F.count_if(F.col(LABEL) == 0).alias("_neg")
     )
-    ranked = running_totals(tab, "v", F.col("_neg"), ["signal"], "_cumneg")
+    ranked = running_totals(tab, "v", F.col("_neg"), ["signal"], "_cumneg", group_rows=largest_group(tab, ["signal"]))
     below = F.col("_cumneg") - F.col("_neg")
     agg = ranked.groupBy("signal").agg(
         F.sum("_pos").alias("p"), F.sum("_neg").alias("n"),

@@ -104,6 +104,15 @@ def test_quotas_and_split_properties(spark):
     a = stratified_split(df, "is_fraud", "id_user").collect()
     b = stratified_split(df.repartition(7, F.rand(3)), "is_fraud", "id_user").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    import payrisk.operators.ranking as ranking
+
+    old = ranking.SINGLE_TASK_ROWS
+    ranking.SINGLE_TASK_ROWS = 0  # the distributed path must give the same split
+    try:
+        c = stratified_split(df, "is_fraud", "id_user").collect()
+    finally:
+        ranking.SINGLE_TASK_ROWS = old
+    assert sorted(map(tuple, a)) == sorted(map(tuple, c))
     hold = [r for r in a if r.split == "holdout"]
     assert len(a) == 1000 and len(hold) == 200
     assert sum(r.is_fraud for r in hold) == holdout_quotas({0: 888, 1: 112})[1]
