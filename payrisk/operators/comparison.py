@@ -35,7 +35,7 @@ def labelled_transactions(users: DataFrame, tx: DataFrame, label: str = LABEL) -
 def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataFrame:
     """One row per labelled user with at least one transaction.
 
-    Columns: id_user, is_fraud, tx_count (rows), has_fraud_error, has_night,
+    Columns: id_user, is_fraud, traffic_type, tx_count (rows), has_fraud_error, has_night,
     mismatch_any (card country null, registration country null or different),
     mismatch_known (both known and different), unique_cards, success_rows,
     success_rate (success rows / rows), delay (seconds from registration to the
@@ -49,7 +49,7 @@ def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataF
         F.count_if(F.col("status") == "success").alias("success_rows"),
         F.min(epoch_micros("timestamp_tr")).alias("_first"),
     )
-    u = labelled_users(users, label).select("id_user", label, "reg_country", "timestamp_reg", "email")
+    u = labelled_users(users, label).select("id_user", label, "traffic_type", "reg_country", "timestamp_reg", "email")
     values = feat.transaction_values(tx).where(F.col("kind").isin("card", "holder", "card_country"))
     kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
     joined = salted_user_join(values, u.select("id_user", "email", "reg_country"), "value")
@@ -63,6 +63,7 @@ def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataF
     return j.select(
         "id_user",
         label,
+        "traffic_type",
         F.col("tx_count").cast("bigint").alias("tx_count"),
         "has_fraud_error",
         "has_night",
@@ -83,6 +84,28 @@ def class_rate(signals: DataFrame, cond: Column, label: str = LABEL) -> DataFram
     )
 
 
+def channel_signal_rates(signals: DataFrame, label: str = LABEL) -> DataFrame:
+    """Per acquisition channel and class: users and the headline signal values.
+
+    Shows whether a channel explains the class gaps of the signals: if the
+    gaps hold within every channel, the channel mix does not account for
+    them. Signals are the report definitions (mismatch counts a missing
+    country as different; success rate is successes over rows). Users with
+    no channel form a group of their own.
+    """
+    n = F.count("*")
+    return signals.groupBy("traffic_type", label).agg(
+        n.alias("users"),
+        percent(F.count_if(F.col("has_fraud_error") == 1), n).alias("fraud_error_pct"),
+        percent(F.count_if(F.col("mismatch_any") == 1), n).alias("mismatch_pct"),
+        F.avg("unique_cards").alias("mean_cards"),
+        percent(F.count_if(F.col("has_night") == 1), n).alias("night_pct"),
+        percent(F.count_if(F.col("name_match") == 1), n).alias("name_match_pct"),
+        (F.avg("success_rate") * 100.0).alias("success_pct"),
+    ).select("traffic_type", label, F.col("users").cast("bigint").alias("users"), "fraud_error_pct",
+             "mismatch_pct", "mean_cards", "night_pct", "name_match_pct", "success_pct")
+
+
 def class_mean(signals: DataFrame, value: Column, name: str, label: str = LABEL, scale: float = 1.0) -> DataFrame:
     """Per class: users and the unweighted mean of ``value`` x ``scale``."""
     return signals.groupBy(label).agg(F.count("*").alias("users"), (F.avg(value) * scale).alias(name))

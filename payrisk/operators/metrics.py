@@ -48,6 +48,32 @@ def roc_auc(df: DataFrame, score: str, label: str = "is_fraud") -> DataFrame:
     return _auc_from_table(tab, "_s", exact=True)
 
 
+def roc_curve(df: DataFrame, score: str, label: str = "is_fraud") -> DataFrame:
+    """ROC curve points: one row per distinct score, highest first.
+
+    Each row is the cut 'score >= threshold': threshold, true_positives,
+    false_positives, tpr and fpr (null when a class is absent). Rows with a
+    null score or label are ignored. Only the table of distinct scores with
+    their class counts is ordered, by distributed running totals, so the
+    trapezoids under these points (from (0, 0)) give ``roc_auc``'s area.
+    """
+    base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    tab = base.groupBy(F.col(score).cast("double").alias("threshold")).agg(*_pos_neg(base, label))
+    tab = tab.withColumn("_desc", -F.col("threshold"))
+    rows = largest_group(tab)
+    tp = running_totals(tab, "_desc", F.col("_pos"), (), "true_positives", group_rows=rows)
+    both = running_totals(tp, "_desc", F.col("_neg"), (), "false_positives", group_rows=rows)
+    totals = tab.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()
+    p, n = float(totals["p"] or 0), float(totals["n"] or 0)
+    return both.select(
+        "threshold",
+        F.col("true_positives").cast("bigint").alias("true_positives"),
+        F.col("false_positives").cast("bigint").alias("false_positives"),
+        F.try_divide(F.col("true_positives").cast("double"), F.lit(p)).alias("tpr"),
+        F.try_divide(F.col("false_positives").cast("double"), F.lit(n)).alias("fpr"),
+    )
+
+
 def approx_roc_auc(df: DataFrame, score: str, label: str = "is_fraud", ranges: int = 4000) -> DataFrame:
     """ROC area with scores cut into about ``ranges`` ranges of equal mass.
 

@@ -44,3 +44,39 @@ def missing_values(df: DataFrame, table_name: str) -> DataFrame:
     return prof.select("table_name", "column_name", (F.col("rows") - F.col("non_null")).alias("missing")).where(
         F.col("missing") > 0
     )
+
+
+def column_drift(reference: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
+    """Per numeric column, how ``current`` differs from ``reference``.
+
+    One row per column: rows of each side, the mean over finite values of
+    each side, their difference (current minus reference) and each side's
+    percent of rows whose value is non-zero. Each side is one aggregation
+    (partial on every task) whose single row is turned into one row per
+    column; the two small results are joined on the column name.
+    """
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        aggs = [F.count("*").alias("_rows")]
+        for i, c in enumerate(columns):
+            x = F.col(f"`{c}`").cast("double")
+            aggs.append(F.avg(F.when(F.abs(x) < F.lit(float("inf")), x)).alias(f"_m{i}"))
+            aggs.append(F.count_if(x != 0).alias(f"_nz{i}"))
+        one = df.agg(*aggs)
+        entries = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("mean"), F.col(f"_nz{i}").alias("nz"))
+            for i, c in enumerate(columns)
+        ])
+        return one.select("_rows", F.explode(entries).alias("_e")).select(
+            "_e.column_name",
+            F.col("_rows").cast("bigint").alias(f"{tag}_rows"),
+            F.col("_e.mean").alias(f"{tag}_mean"),
+            F.try_divide(F.col("_e.nz").cast("double") * 100.0, F.col("_rows").cast("double")).alias(f"{tag}_nonzero_pct"),
+        )
+
+    ref, cur = side(reference, "reference"), side(current, "current")
+    return ref.join(cur, "column_name").select(
+        "column_name", "reference_rows", "current_rows", "reference_mean", "current_mean",
+        (F.col("current_mean") - F.col("reference_mean")).alias("mean_shift"),
+        "reference_nonzero_pct", "current_nonzero_pct",
+    )

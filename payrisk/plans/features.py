@@ -9,6 +9,7 @@ from payrisk.functions.text import CSV_NULL_TOKENS
 from payrisk.functions.time import parse_instant
 from payrisk.operators import features as feat
 from payrisk.operators.encoding import apply_target_encoding, fit_target_encoding
+from payrisk.operators.profiling import column_drift
 from payrisk.plans.inputs import load_side, payments_path, test_side, train_side
 from payrisk.session import job_folder
 from payrisk.sources import sinks, tables
@@ -29,6 +30,26 @@ def test_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.user_features(side.users.drop("is_fraud"), side.transactions)
 
 
+def user_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signal, train users against test users: means and non-zero shares.
+
+    Checks that the population the model scores looks like the one it was
+    trained on. Train is the reference side, test the current side; every
+    user of each table counts, active or not, as in the feature tables.
+    """
+    drift = column_drift(user_features(spark, data_dir), test_user_features(spark, data_dir), feat.SIGNAL_COLUMNS)
+    return drift.select(
+        F.col("column_name").alias("signal"),
+        F.col("reference_rows").alias("train_users"),
+        F.col("current_rows").alias("test_users"),
+        F.col("reference_mean").alias("train_mean"),
+        F.col("current_mean").alias("test_mean"),
+        "mean_shift",
+        F.col("reference_nonzero_pct").alias("train_nonzero_pct"),
+        F.col("current_nonzero_pct").alias("test_nonzero_pct"),
+    )
+
+
 def encoded_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Train and test feature tables with the channel replaced by its train fraud rate."""
     train = user_features(spark, data_dir)

@@ -69,6 +69,30 @@ USER_FEATURES_SQL = _features_sql("is_fraud,", "train_users", "train_transaction
 
 TEST_USER_FEATURES_SQL = _features_sql("", "test_users", "test_transactions", "")
 
+# The per-user signals, in the order of the feature table.
+_SIGNAL_NAMES = [
+    "is_instant_registration", "has_night_tx", "is_country_mismatch", "is_pay_mismatch",
+    "total_transactions", "total_unique_cards", "success_rate", "failed_tx_count",
+    "has_fraud_error", "has_name_email_match",
+]
+
+
+def _drift_side(view: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS signal, count(*)::BIGINT AS n, avg(CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE END) AS m, "
+        f"100.0 * count(*) FILTER (WHERE {c} <> 0) / count(*) AS nz FROM {view}"
+        for c in _SIGNAL_NAMES
+    )
+
+
+USER_FEATURE_DRIFT_SQL = (
+    "WITH tr AS (" + USER_FEATURES_SQL + "), te AS (" + TEST_USER_FEATURES_SQL + "),\n"
+    "a AS (" + _drift_side("tr") + "),\nb AS (" + _drift_side("te") + ")\n"
+    "SELECT a.signal, a.n AS train_users, b.n AS test_users, a.m AS train_mean, b.m AS test_mean,\n"
+    "  b.m - a.m AS mean_shift, a.nz AS train_nonzero_pct, b.nz AS test_nonzero_pct\n"
+    "FROM a JOIN b USING (signal)"
+)
+
 TARGET_ENCODING_FIT_SQL = """
 SELECT traffic_type, count(is_fraud)::BIGINT AS labelled_users, avg(is_fraud) AS fraud_mean
 FROM train_users WHERE traffic_type IS NOT NULL GROUP BY traffic_type

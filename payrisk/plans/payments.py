@@ -3,6 +3,8 @@ of unreadable times, preprocessing steps and the payment-level logistic model.""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from payrisk.plans.inputs import payments_path
 from payrisk.session import input_signature, job_folder, path_exists
 from payrisk.sources import sinks, tables
 
+log = logging.getLogger(__name__)
+
 LABEL = "is_fraud"
 TIME = "transaction_time"
 NUMERIC = ["amount", "amount_usd_7d", "account_age_days", "attempts_24h"]
@@ -54,7 +58,7 @@ def payment_time_quarantine(spark: SparkSession, data_dir: str, output_path: str
     """Set aside payments with unreadable times; writes them and logs the count."""
     out = output_path or job_folder(spark, "payment_time_quarantine", data_dir) + "/quarantine"
     back = sinks.write_and_read(quarantine(_payments(spark, data_dir)), out)
-    print(f"quarantined payments: {back.count()}")
+    log.info("quarantined payments: %d", back.count())
     return back
 
 
@@ -141,7 +145,7 @@ def payment_scores(spark: SparkSession, data_dir: str, output_path: str | None =
     sinks.write_table(scores.select(F.col("transaction_id").alias("id"), "fraud_score"), out, "csv")
     back = sinks.read_back(spark, out, "csv", "id bigint, fraud_score double")
     hold = scores.where(F.col("split") == "holdout")
-    print(f"payment holdout roc_auc: {roc_auc(hold, 'fraud_score', LABEL).first()['auc']}")
+    log.info("payment holdout roc_auc: %s", roc_auc(hold, "fraud_score", LABEL).first()["auc"])
     return back.select(F.col("id").alias("transaction_id"), "fraud_score")
 
 

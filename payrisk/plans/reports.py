@@ -149,6 +149,10 @@ def signal_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.signal_redundancy(cmp.signal_correlation(cmp.signal_table(_signals(spark, data_dir))))
 
 
+def channel_signal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cmp.channel_signal_rates(_signals(spark, data_dir))
+
+
 def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.signal_summary(_signals(spark, data_dir))
 

@@ -16,7 +16,8 @@ nm AS (
     lambda x: contains(lower(email), x))), false) THEN 1 ELSE 0 END) AS name_match
   FROM pairs GROUP BY id_user),
 s0 AS (
-  SELECT t.id_user, any_value(u.is_fraud) AS is_fraud, count(*)::BIGINT AS tx_count,
+  SELECT t.id_user, any_value(u.is_fraud) AS is_fraud, any_value(u.traffic_type) AS traffic_type,
+    count(*)::BIGINT AS tx_count,
     max(CASE WHEN t.error_group = 'fraud' THEN 1 ELSE 0 END) AS has_fraud_error,
     max(CASE WHEN ((epoch_us(CAST(t.timestamp_tr AS TIMESTAMPTZ)) // 3600000000) % 24) BETWEEN 0 AND 5 THEN 1 ELSE 0 END) AS has_night,
     max(CASE WHEN t.card_country IS NULL OR u.reg_country IS NULL OR t.card_country <> u.reg_country THEN 1 ELSE 0 END) AS mismatch_any,
@@ -161,3 +162,14 @@ UNION ALL SELECT 'train_transactions', 'payment_country', count(*) FILTER (WHERE
 UNION ALL SELECT 'train_transactions', 'card_holder', count(*) FILTER (WHERE card_holder IS NULL) FROM train_transactions
 """
 MISSING_VALUES_SQL = "SELECT table_name, column_name, missing::BIGINT AS missing FROM (" + MISSING_VALUES_SQL + ") WHERE missing > 0"
+
+CHANNEL_SIGNAL_RATES_SQL = _SIGNALS + """
+SELECT traffic_type, is_fraud, count(*)::BIGINT AS users,
+  100.0 * count(*) FILTER (WHERE has_fraud_error = 1) / count(*) AS fraud_error_pct,
+  100.0 * count(*) FILTER (WHERE mismatch_any = 1) / count(*) AS mismatch_pct,
+  avg(unique_cards) AS mean_cards,
+  100.0 * count(*) FILTER (WHERE has_night = 1) / count(*) AS night_pct,
+  100.0 * count(*) FILTER (WHERE name_match = 1) / count(*) AS name_match_pct,
+  100.0 * avg(success_rate) AS success_pct
+FROM s GROUP BY traffic_type, is_fraud
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import features as feat
 from payrisk.operators.encoding import apply_target_encoding, fit_target_encoding
-from payrisk.operators.metrics import classification_report, roc_auc
+from payrisk.operators.metrics import classification_report, roc_auc, roc_curve
 from payrisk.operators.models import decisions, fit_boosted_trees, fraud_scores
 from payrisk.operators.preprocessing import Preprocessor, balanced_weights as add_weights, fit_preprocessor
 from payrisk.operators.ranking import largest_group, running_totals
@@ -101,6 +101,11 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_user_model(spark, data_dir).holdout.select("id_user", LABEL, "fraud_score")
 
 
+def holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the boosted-tree model on the holdout, the points behind its area."""
+    return roc_curve(fit_user_model(spark, data_dir).holdout, "fraud_score", LABEL)
+
+
 def holdout_report(spark: SparkSession, data_dir: str, cut: float = 0.5) -> DataFrame:
     """Classification report on the holdout, predicting 1 above ``cut``."""
     h = fit_user_model(spark, data_dir).holdout

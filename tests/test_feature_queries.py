@@ -14,6 +14,7 @@ CASES = [
     (jobs.mismatch_policies, sql.MISMATCH_POLICIES_SQL),
     (jobs.holder_email_pairs, sql.HOLDER_EMAIL_PAIRS_SQL),
     (jobs.orphan_transactions, sql.ORPHAN_TRANSACTIONS_SQL),
+    (jobs.user_feature_drift, sql.USER_FEATURE_DRIFT_SQL),
 ]
 
 

@@ -46,3 +46,15 @@ def test_training_needs_label(spark, scratch_dir):
     df = spark.createDataFrame([(1, 2.0)], "id_user long, x double")
     with pytest.raises(ValueError, match="is_fraud"):
         user_model.require_label(df)
+
+
+def test_holdout_curve_area_is_reported_area(spark, sf_small):
+    ev = user_model.train_and_evaluate(spark, sf_small).first()
+    pts = user_model.holdout_curve(spark, sf_small).orderBy(F.desc("threshold")).collect()
+    assert pts[-1].true_positives == ev.holdout_fraud
+    assert pts[-1].true_positives + pts[-1].false_positives == ev.holdout_users
+    area, x0, y0 = 0.0, 0.0, 0.0
+    for r in pts:
+        area += (r.fpr - x0) * (r.tpr + y0) / 2
+        x0, y0 = r.fpr, r.tpr
+    assert area == pytest.approx(ev.roc_auc)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import comparison as cmp
 from payrisk.operators.distributions import approx_quantiles, box_summary, exact_quantiles, kernel_density
-from payrisk.operators.metrics import approx_roc_auc, classification_report, roc_auc
+from payrisk.operators.metrics import approx_roc_auc, classification_report, roc_auc, roc_curve
 from payrisk.operators.preprocessing import balanced_weights, fit_preprocessor
+from payrisk.operators.profiling import column_drift
 from payrisk.operators.ranking import dense_rank_by_count, running_totals
 from payrisk.operators.split import holdout_quotas, stratified_split
 
@@ -176,3 +177,46 @@ def test_salted_join_equals_plain_join_with_hot_user(spark):
     assert got.select("_salt").distinct().count() > 1
     plain = pairs.join(users, "id_user")
     assert sorted(map(tuple, got.drop("_salt").collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_roc_curve_matches_brute_force_and_area(spark):
+    rnd = random.Random(11)
+    # Scores on a coarse grid so many rows tie; a few null scores and labels.
+    rows = [(i, float(rnd.randint(0, 20)) / 20, int(rnd.random() < 0.3)) for i in range(400)]
+    rows += [(400, None, 1), (401, 0.5, None), (402, float("inf"), 1)]
+    df = spark.createDataFrame(rows, "id long, s double, y int")
+    got = roc_curve(df, "s", "y").orderBy(F.desc("threshold")).collect()
+    kept = [(s, y) for _, s, y in rows if s is not None and y is not None]
+    p = sum(y for _, y in kept)
+    n = len(kept) - p
+    thresholds = sorted({s for s, _ in kept}, reverse=True)
+    assert [r.threshold for r in got] == thresholds
+    for r in got:
+        tp = sum(1 for s, y in kept if s >= r.threshold and y == 1)
+        fp = sum(1 for s, y in kept if s >= r.threshold and y == 0)
+        assert (r.true_positives, r.false_positives) == (tp, fp)
+        assert r.tpr == pytest.approx(tp / p) and r.fpr == pytest.approx(fp / n)
+    area, x0, y0 = 0.0, 0.0, 0.0
+    for r in got:
+        area += (r.fpr - x0) * (r.tpr + y0) / 2
+        x0, y0 = r.fpr, r.tpr
+    assert area == pytest.approx(roc_auc(df, "s", "y").first().auc)
+
+
+def test_roc_curve_one_class_has_null_rates(spark):
+    df = spark.createDataFrame([(0.1, 1), (0.7, 1)], "s double, y int")
+    got = roc_curve(df, "s", "y").collect()
+    assert len(got) == 2 and all(r.fpr is None and r.tpr is not None for r in got)
+
+
+def test_column_drift_small_case(spark):
+    ref = spark.createDataFrame([(1.0, 0), (3.0, 0), (float("inf"), 2), (None, 1)], "a double, b int")
+    cur = spark.createDataFrame([(2.0, 1), (float("nan"), 1)], "a double, b int")
+    got = {r.column_name: r for r in column_drift(ref, cur, ["a", "b"]).collect()}
+    a, b = got["a"], got["b"]
+    assert (a.reference_rows, a.current_rows) == (4, 2)
+    assert a.reference_mean == pytest.approx(2.0) and a.current_mean == pytest.approx(2.0)
+    assert a.mean_shift == pytest.approx(0.0)
+    assert a.reference_nonzero_pct == pytest.approx(75.0) and a.current_nonzero_pct == pytest.approx(100.0)
+    assert b.reference_mean == pytest.approx(0.75) and b.current_mean == pytest.approx(1.0)
+    assert b.reference_nonzero_pct == pytest.approx(50.0)

@@ -31,6 +31,7 @@ CASES = [
     (jobs.fraud_in_top_users, sql.FRAUD_IN_TOP_USERS_SQL),
     (jobs.ranked_counts, sql.RANKED_COUNTS_SQL),
     (jobs.missing_values, sql.MISSING_VALUES_SQL),
+    (jobs.channel_signal_rates, sql.CHANNEL_SIGNAL_RATES_SQL),
 ]
 
 
