@@ -1,17 +1,26 @@
-"""Per-user signal state kept as versioned tables, merged one named batch at a time.
+"""Per-user signal state kept as versioned folders, merged one named batch at a time.
 
-Each merge writes a new version folder ``v{N}`` holding the merged numeric
-partials, the distinct (user, kind, value) pairs, the published
-feature table and, last, the list of merged batch names. A version counts
-only once its batch list is committed (``batches/_SUCCESS``), so a stop in the
+Each merge writes one new version folder ``v{N}``:
+
+* usually a *delta*: only that batch's numeric partials (already combined per
+  user) and its distinct (user, kind, value) pairs, so a merge costs work in
+  proportion to the batch, not to everything merged so far;
+* every ``compact_every`` merges a *base*: the previous base and the deltas
+  after it folded together with the batch, so reading never has to combine
+  more than ``compact_every`` folders.
+
+Both carry the list of merged batch names, written last. A version counts
+only once that list is committed (``batches/_SUCCESS``), so a stop in the
 middle of a merge leaves the previous version current, and replaying a batch
-whose name is already listed changes nothing.
+whose name is already listed changes nothing. The published per-user table
+is assembled on read from the newest base and the committed deltas after it;
+numeric partials merge by min, max and sum and value pairs by union, so the
+result does not depend on how rows were cut into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.operators import features as feat
 from payrisk.sources import sinks
@@ -26,49 +35,88 @@ def _fs(spark: SparkSession, path: str):
 class UserSignalState:
     """Versioned per-user signal state below ``root``."""
 
-    PARTS = ("partials", "values", "features", "batches")
-
-    def __init__(self, spark: SparkSession, root: str, users: DataFrame, label: str = "is_fraud"):
+    def __init__(
+        self, spark: SparkSession, root: str, users: DataFrame, label: str = "is_fraud", compact_every: int = 16
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.users = users
         self.label = label
-        self._made: list[str] = []
+        self.compact_every = max(1, compact_every)
+        self._made: list[int] = []
 
-    def _committed(self, v: int) -> bool:
-        p, fs = _fs(self.spark, f"{self.root}/v{v}/batches/_SUCCESS")
+    def _exists(self, path: str) -> bool:
+        p, fs = _fs(self.spark, path)
         return fs.exists(p)
 
-    def current(self) -> int:
-        """Latest committed version, 0 when nothing is merged yet."""
+    def _committed(self, v: int) -> bool:
+        return self._exists(f"{self.root}/v{v}/batches/_SUCCESS")
+
+    def _is_base(self, v: int) -> bool:
+        return self._exists(f"{self.root}/v{v}/base/values/_SUCCESS")
+
+    def _version_numbers(self) -> list[int]:
         p, fs = _fs(self.spark, self.root)
         if not fs.exists(p):
-            return 0
-        best = 0
+            return []
+        out = []
         for s in fs.listStatus(p):
             name = s.getPath().getName()
             if s.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                v = int(name[1:])
-                if v > best and self._committed(v):
-                    best = v
-        return best
+                out.append(int(name[1:]))
+        return sorted(out, reverse=True)
 
-    def _read(self, v: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{v}/{part}")
+    def _chain(self) -> tuple[int, int, list[int]]:
+        """(current version, its base or 0, committed deltas after the base).
+
+        Walks down from the newest committed version and stops at the first
+        base, so only the folders that make up the current table are checked.
+        """
+        current, deltas = 0, []
+        for v in self._version_numbers():
+            if not self._committed(v):
+                continue
+            current = current or v
+            if self._is_base(v):
+                return current, v, sorted(deltas)
+            deltas.append(v)
+        return current, 0, sorted(deltas)
+
+    def current(self) -> int:
+        """Latest committed version, 0 when nothing is merged yet."""
+        return self._chain()[0]
 
     def merged_batches(self) -> set[str]:
         v = self.current()
         if v == 0:
             return set()
-        return {r[0] for r in self._read(v, "batches").collect()}
+        return {r[0] for r in self.spark.read.parquet(f"{self.root}/v{v}/batches").collect()}
+
+    def _parts(self, base: int, deltas: list[int], part: str) -> list[str]:
+        paths = [f"{self.root}/v{base}/base/{part}"] if base else []
+        return paths + [f"{self.root}/v{d}/delta/{part}" for d in deltas]
+
+    def _stored(self, base: int, deltas: list[int]) -> tuple[DataFrame, DataFrame] | None:
+        """Merged partials and distinct value pairs of a base and its deltas."""
+        partial_paths = self._parts(base, deltas, "partials")
+        if not partial_paths:
+            return None
+        partials = self.spark.read.parquet(*partial_paths)
+        values = self.spark.read.parquet(*self._parts(base, deltas, "values"))
+        if deltas:
+            # A base is already one row per user and per pair; deltas add rows.
+            partials = feat.merge_partials(partials)
+            values = values.distinct()
+        return partials, values
 
     def features(self) -> DataFrame:
-        """The published per-user table of the current version."""
-        v = self.current()
-        if v == 0:
+        """The per-user table of the current version."""
+        _, base, deltas = self._chain()
+        stored = self._stored(base, deltas)
+        if stored is None:
             empty = self._empty_tx()
             return self._assemble(feat.transaction_partials(empty), feat.transaction_values(empty))
-        return self._read(v, "features")
+        return self._assemble(*stored)
 
     def _empty_tx(self) -> DataFrame:
         from payrisk.sources.schemas import TRANSACTIONS, ddl
@@ -84,30 +132,38 @@ class UserSignalState:
 
         Returns False, changing nothing, when ``name`` was merged before.
         """
-        v = self.current()
+        v, base, deltas = self._chain()
         names = self.merged_batches()
         if name in names:
             return False
         out = f"{self.root}/v{v + 1}"
         part = feat.transaction_partials(batch)
         values = feat.transaction_values(batch)
-        if v > 0:
-            part = feat.merge_partials(self._read(v, "partials").unionByName(part))
-            values = self._read(v, "values").unionByName(values).distinct()
-        part = sinks.write_and_read(part, f"{out}/partials")
-        values = sinks.write_and_read(values, f"{out}/values")
-        sinks.write_table(self._assemble(part, values), f"{out}/features")
+        compact = len(deltas) + 1 >= self.compact_every
+        if compact:
+            stored = self._stored(base, deltas)
+            if stored is not None:
+                part = feat.merge_partials(stored[0].unionByName(part))
+                values = stored[1].unionByName(values).distinct()
+        kind = "base" if compact else "delta"
+        sinks.write_table(part, f"{out}/{kind}/partials")
+        sinks.write_table(values, f"{out}/{kind}/values")
         listed = sorted(names | {name})
         sinks.write_table(self.spark.createDataFrame([(n,) for n in listed], "batch string"), f"{out}/batches")
-        self._made.append(out)
-        self._drop_superseded()
+        self._made.append(v + 1)
+        if compact:
+            self._drop_superseded(v + 1)
         return True
 
-    def _drop_superseded(self) -> None:
+    def _drop_superseded(self, new_base: int) -> None:
         # Only versions written by this object in this run are removed, and
-        # never the newest one.
-        for old in self._made[:-1]:
-            p, fs = _fs(self.spark, old)
-            if fs.exists(p):
-                fs.delete(p, True)
-        self._made = self._made[-1:]
+        # only those the new base has folded in.
+        keep = []
+        for old in self._made:
+            if old < new_base:
+                p, fs = _fs(self.spark, f"{self.root}/v{old}")
+                if fs.exists(p):
+                    fs.delete(p, True)
+            else:
+                keep.append(old)
+        self._made = keep

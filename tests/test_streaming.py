@@ -79,3 +79,30 @@ def test_stream_payment_features_and_scores(spark, sf_tiny, scratch_dir):
     assert scores.count() == expected.count()
     assert set(_rows(scores)) == set(_rows(batch))
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+
+
+def test_merges_fold_into_bases_and_match_batch(spark, sf_tiny, scratch_dir):
+    tx_dir = _split_files(spark, os.path.join(sf_tiny, "train_transactions.parquet"), os.path.join(scratch_dir, "tx"), 5)
+    users = tables.load_users(spark, os.path.join(sf_tiny, "train_users.parquet"))
+    root = os.path.join(scratch_dir, "state")
+    state = UserSignalState(spark, root, users, compact_every=2)
+    files = sorted(os.path.join(tx_dir, f) for f in os.listdir(tx_dir) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        assert state.merge(tables.load_transactions(spark, f), f"b{i}")
+        if i == 2:
+            # v2 is a base and v3 a delta after it.
+            merged = [tables.load_transactions(spark, g) for g in files[:3]]
+            expected = feat.user_features(users, merged[0].unionByName(merged[1]).unionByName(merged[2]))
+            assert _rows(state.features()) == _rows(expected)
+    assert state.current() == len(files)
+    assert state.merged_batches() == {f"b{i}" for i in range(len(files))}
+    expected = feat.user_features(users, tables.load_transactions(spark, tx_dir))
+    assert _rows(state.features()) == _rows(expected)
+    # Versions folded into the newest base were removed; it and a later delta stay.
+    n = len(files)
+    newest_base = n - n % 2
+    assert sorted(os.listdir(root)) == sorted({f"v{newest_base}", f"v{n}"})
+    # A fresh object over the same folder reads the same table and skips replays.
+    again = UserSignalState(spark, root, users, compact_every=2)
+    assert not again.merge(tables.load_transactions(spark, files[0]), "b0")
+    assert _rows(again.features()) == _rows(expected)
