@@ -47,13 +47,18 @@ def exact_quantiles(
     over (value, count); wider ones find the values at the needed ranks with
     distributed running totals.
 
-    ``df`` must hold no null or NaN in ``value_col``. Groups are meant to be
+    ``counts``, when given, is a value-count table the caller has already
+    written (it is read more than once). ``df`` must hold no null or NaN in
+    ``value_col``. Groups are meant to be
     few (a class or category label): the table of wanted ranks, groups x
     quantiles x 2 rows, is broadcast.
     """
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
-    counts = counts if counts is not None else value_counts(df, value_col, groups)
+    if counts is None:
+        # Written once: sizing the widest group below and the quantiles
+        # themselves would otherwise each recompute the input.
+        counts = value_counts(df, value_col, groups).checkpoint(eager=True)
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
     widest = counts.groupBy(*gkeys).count().agg(F.max("count")).first()[0] or 0
@@ -106,7 +111,9 @@ def box_summary(df: DataFrame, value_col: str, group_cols=(), whisker: float = 1
     values within ``whisker`` x IQR of the quartiles, and the count outside."""
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
-    counts = value_counts(df, value_col, groups)
+    # Written once and shared by the quantiles, their sizing pass and the
+    # whisker pass, instead of recomputing the input for each.
+    counts = value_counts(df, value_col, groups).checkpoint(eager=True)
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
     q = exact_quantiles(None, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75}, gkeys, counts=counts)

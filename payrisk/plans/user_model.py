@@ -156,9 +156,11 @@ def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     f = feature_jobs.user_features(spark, data_dir).where(F.col(LABEL).isNotNull())
     arr = F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("v")) for s in feat.SIGNAL_COLUMNS])
     long = f.select(LABEL, F.explode(arr).alias("_e")).select("_e.signal", "_e.v", LABEL)
+    # One row per (signal, distinct value): written once so that sizing the
+    # largest signal and ordering the values do not both recompute the signals.
     tab = long.groupBy("signal", "v").agg(
         F.count_if(F.col(LABEL) == 1).alias("_pos"), F.count_if(F.col(LABEL) == 0).alias("_neg")
-    )
+    ).checkpoint(eager=True)
     ranked = running_totals(tab, "v", F.col("_neg"), ["signal"], "_cumneg", group_rows=largest_group(tab, ["signal"]))
     below = F.col("_cumneg") - F.col("_neg")
     agg = ranked.groupBy("signal").agg(
