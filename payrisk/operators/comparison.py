@@ -18,7 +18,7 @@ from payrisk.functions.text import name_in_email
 from payrisk.functions.time import MICROS_PER_SECOND, epoch_micros, is_night
 from payrisk.operators import features as feat
 from payrisk.operators.distributions import approx_quantiles, box_summary, kernel_density
-from payrisk.operators.skew import salted_user_join
+from payrisk.operators.skew import hot_keys, salted_user_join
 
 LABEL = "is_fraud"
 
@@ -52,7 +52,9 @@ def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataF
     u = labelled_users(users, label).select("id_user", label, "traffic_type", "reg_country", "timestamp_reg", "email")
     values = feat.transaction_values(tx).where(F.col("kind").isin("card", "holder", "card_country"))
     kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
-    joined = salted_user_join(values, u.select("id_user", "email", "reg_country"), "value")
+    # Hot users from the row counts above: one row gives at most one pair per kind.
+    hot = hot_keys(per_user, "tx_count", 3)
+    joined = salted_user_join(values, u.select("id_user", "email", "reg_country"), "value", hot=hot)
     per_value = joined.groupBy("id_user", "_salt").agg(
         F.count_if(kind == "card").alias("_cards"),
         any_flag((kind == "holder") & name_in_email(value, F.col("email"))).alias("_nm"),

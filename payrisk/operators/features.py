@@ -26,7 +26,7 @@ from payrisk.functions.countries import country_differs
 from payrisk.functions.numeric import any_flag, flag
 from payrisk.functions.text import holder_tokens, name_in_email
 from payrisk.functions.time import MICROS_PER_SECOND, elapsed_seconds, epoch_micros, is_night
-from payrisk.operators.skew import salted_user_join
+from payrisk.operators.skew import hot_keys, salted_user_join
 
 SIGNAL_COLUMNS = [
     "is_instant_registration",
@@ -64,6 +64,7 @@ def has_label(users: DataFrame, label: str = "is_fraud") -> bool:
 def partial_aggregates(night_hours: tuple[int, int] = (0, 5)) -> list[Column]:
     amount_known = F.col("amount").isNotNull() & ~F.isnan("amount")
     return [
+        F.count("*").alias("n_rows"),
         F.min(epoch_micros("timestamp_tr")).alias("first_tx_micros"),
         any_flag(is_night("timestamp_tr", *night_hours)).alias("night"),
         F.count_if(amount_known).alias("n_amount"),
@@ -75,7 +76,7 @@ def partial_aggregates(night_hours: tuple[int, int] = (0, 5)) -> list[Column]:
 def transaction_partials(tx: DataFrame, night_hours: tuple[int, int] = (0, 5)) -> DataFrame:
     """One row per ``id_user`` of the transactions with mergeable numeric partials.
 
-    Columns: first_tx_micros (earliest attempt), night (0/1), n_amount
+    Columns: n_rows (rows), first_tx_micros (earliest attempt), night (0/1), n_amount
     (non-null, non-NaN amounts), n_success (status 'success'), fraud_error (0/1).
     """
     return tx.groupBy("id_user").agg(*partial_aggregates(night_hours))
@@ -84,6 +85,7 @@ def transaction_partials(tx: DataFrame, night_hours: tuple[int, int] = (0, 5)) -
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine several partial rows of the same user into one."""
     return partials.groupBy("id_user").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.min("first_tx_micros").alias("first_tx_micros"),
         F.max("night").alias("night"),
         F.sum("n_amount").alias("n_amount"),
@@ -99,14 +101,19 @@ def transaction_values(tx: DataFrame) -> DataFrame:
     return pairs.where(F.col("value").isNotNull()).distinct()
 
 
-def value_signals(values: DataFrame, users: DataFrame, min_length: int = 3) -> DataFrame:
+def value_signals(
+    values: DataFrame, users: DataFrame, min_length: int = 3, partials: DataFrame | None = None
+) -> DataFrame:
     """Per known user: n_cards, name_match, cc_mismatch and pc_mismatch (left_known policy).
 
     Users with very many distinct values are spread over sub-keys (see
-    ``payrisk.operators.skew``) and combined in a second aggregation.
+    ``payrisk.operators.skew``) and combined in a second aggregation. When the
+    users' ``transaction_partials`` are given, their row counts pick those
+    users, so the value pairs are not counted per user a second time.
     """
     u = users.select("id_user", "email", "reg_country")
-    j = salted_user_join(values, u, "value")
+    hot = hot_keys(partials, "n_rows", len(VALUE_KINDS)) if partials is not None else None
+    j = salted_user_join(values, u, "value", hot=hot)
     kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
     partial = j.groupBy("id_user", "_salt").agg(
         F.count_if(kind == "card").alias("n_cards"),
@@ -198,7 +205,7 @@ def user_features(
     label column is copied when present.
     """
     partials = transaction_partials(tx, night_hours)
-    signals = value_signals(transaction_values(tx), users, min_token_length)
+    signals = value_signals(transaction_values(tx), users, min_token_length, partials)
     return assemble(users, partials, signals, label, instant_seconds)
 
 

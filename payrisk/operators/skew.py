@@ -18,6 +18,18 @@ HOT_ROWS = 100_000
 SALTS = 64
 
 
+def hot_keys(counts: DataFrame, count_col: str, per_row: int = 1, key: str = "id_user", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys that may have more than ``hot_rows`` joined rows, from a per-key
+    count table the job computes anyway.
+
+    ``per_row`` is the most joined rows one counted row can give (for example
+    one transaction gives at most one pair per value kind), so keys with more
+    than ``hot_rows / per_row`` counted rows are a superset of the hot keys,
+    and there are at most ``per_row x total / hot_rows`` of them.
+    """
+    return counts.where(F.col(count_col) * per_row > hot_rows).select(key)
+
+
 def salted_user_join(
     rows: DataFrame,
     users: DataFrame,
@@ -25,10 +37,18 @@ def salted_user_join(
     key: str = "id_user",
     hot_rows: int = HOT_ROWS,
     salts: int = SALTS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join of ``rows`` to ``users`` on ``key`` with a ``_salt`` column."""
-    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
+    """Inner join of ``rows`` to ``users`` on ``key`` with a ``_salt`` column.
+
+    ``hot`` (one column, ``key``) may name the keys to spread, for example from
+    ``hot_keys`` over counts the caller has already aggregated; otherwise the
+    keys with more than ``hot_rows`` rows are counted here. Spreading a key
+    that turns out not to be hot costs only its copies, never a wrong row.
+    """
+    if hot is None:
+        hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key)
+    hot = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
     salted = rows.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0))
     ).drop("_hot")

@@ -125,7 +125,8 @@ class UserSignalState:
         return self.spark.createDataFrame([], schema)
 
     def _assemble(self, partials: DataFrame, values: DataFrame) -> DataFrame:
-        return feat.assemble(self.users, partials, feat.value_signals(values, self.users), self.label)
+        signals = feat.value_signals(values, self.users, partials=partials)
+        return feat.assemble(self.users, partials, signals, self.label)
 
     def merge(self, batch: DataFrame, name: str) -> bool:
         """Merge one batch of transactions (times as instants) under ``name``.

@@ -179,6 +179,22 @@ def test_salted_join_equals_plain_join_with_hot_user(spark):
     assert sorted(map(tuple, got.drop("_salt").collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_salted_join_with_hot_keys_from_counts(spark):
+    from payrisk.operators.skew import hot_keys, salted_user_join
+
+    rows = [(1, f"card{i}") for i in range(500)] + [(2, "x"), (2, "y"), (3, "z"), (9, "orphan")]
+    pairs = spark.createDataFrame(rows, "id_user long, value string")
+    users = spark.createDataFrame([(1, "a@b"), (2, "c@d"), (3, None)], "id_user long, email string")
+    # Row counts per user as a job would have them; user 2 is picked too (a superset).
+    counts = spark.createDataFrame([(1, 250), (2, 60), (3, 1)], "id_user long, n long")
+    hot = hot_keys(counts, "n", per_row=2, hot_rows=100)
+    assert sorted(r.id_user for r in hot.collect()) == [1, 2]
+    got = salted_user_join(pairs, users, "value", hot_rows=100, salts=8, hot=hot)
+    assert got.where("id_user = 1").select("_salt").distinct().count() > 1
+    plain = pairs.join(users, "id_user")
+    assert sorted(map(tuple, got.drop("_salt").collect())) == sorted(map(tuple, plain.collect()))
+
+
 def test_roc_curve_matches_brute_force_and_area(spark):
     rnd = random.Random(11)
     # Scores on a coarse grid so many rows tie; a few null scores and labels.
