@@ -9,13 +9,16 @@ Each merge writes one new version folder ``v{N}``:
   after it folded together with the batch, so reading never has to combine
   more than ``compact_every`` folders.
 
-Both carry the list of merged batch names, written last. A version counts
-only once that list is committed (``batches/_SUCCESS``), so a stop in the
-middle of a merge leaves the previous version current, and replaying a batch
-whose name is already listed changes nothing. The published per-user table
-is assembled on read from the newest base and the committed deltas after it;
+Each version also publishes the whole per-user table as of that batch
+(``features``), assembled from the newest base and the deltas after it:
 numeric partials merge by min, max and sum and value pairs by union, so the
-result does not depend on how rows were cut into batches.
+result does not depend on how rows were cut into batches. The batch's own
+state stays the size of the batch; the published table is one row per user.
+
+The list of merged batch names is written last. A version counts only once
+that list is committed (``batches/_SUCCESS``), so a stop in the middle of a
+merge leaves the previous version current, and replaying a batch whose name
+is already listed changes nothing.
 """
 
 from __future__ import annotations
@@ -110,13 +113,12 @@ class UserSignalState:
         return partials, values
 
     def features(self) -> DataFrame:
-        """The per-user table of the current version."""
-        _, base, deltas = self._chain()
-        stored = self._stored(base, deltas)
-        if stored is None:
+        """The per-user table published by the current version."""
+        v = self.current()
+        if v == 0:
             empty = self._empty_tx()
             return self._assemble(feat.transaction_partials(empty), feat.transaction_values(empty))
-        return self._assemble(*stored)
+        return self.spark.read.parquet(f"{self.root}/v{v}/features")
 
     def _empty_tx(self) -> DataFrame:
         from payrisk.sources.schemas import TRANSACTIONS, ddl
@@ -149,6 +151,8 @@ class UserSignalState:
         kind = "base" if compact else "delta"
         sinks.write_table(part, f"{out}/{kind}/partials")
         sinks.write_table(values, f"{out}/{kind}/values")
+        chain = (v + 1, []) if compact else (base, [*deltas, v + 1])
+        sinks.write_table(self._assemble(*self._stored(*chain)), f"{out}/features")
         listed = sorted(names | {name})
         sinks.write_table(self.spark.createDataFrame([(n,) for n in listed], "batch string"), f"{out}/batches")
         self._made.append(v + 1)
