@@ -156,19 +156,25 @@ class UserSignalState:
         listed = sorted(names | {name})
         sinks.write_table(self.spark.createDataFrame([(n,) for n in listed], "batch string"), f"{out}/batches")
         self._made.append(v + 1)
-        if compact:
-            self._drop_superseded(v + 1)
+        self._drop_superseded(v + 1 if compact else None)
         return True
 
-    def _drop_superseded(self, new_base: int) -> None:
-        # Only versions written by this object in this run are removed, and
-        # only those the new base has folded in.
+    def _delete(self, path: str) -> None:
+        p, fs = _fs(self.spark, path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
+    def _drop_superseded(self, new_base: int | None) -> None:
+        # Only folders written by this object in this run are removed: whole
+        # versions that a new base has folded in, and the published tables of
+        # older versions (only the newest one is read).
         keep = []
+        newest = self._made[-1]
         for old in self._made:
-            if old < new_base:
-                p, fs = _fs(self.spark, f"{self.root}/v{old}")
-                if fs.exists(p):
-                    fs.delete(p, True)
-            else:
-                keep.append(old)
+            if new_base is not None and old < new_base:
+                self._delete(f"{self.root}/v{old}")
+                continue
+            if old != newest:
+                self._delete(f"{self.root}/v{old}/features")
+            keep.append(old)
         self._made = keep

@@ -102,6 +102,9 @@ def test_merges_fold_into_bases_and_match_batch(spark, sf_tiny, scratch_dir):
     n = len(files)
     newest_base = n - n % 2
     assert sorted(os.listdir(root)) == sorted({f"v{newest_base}", f"v{n}"})
+    # Only the newest version keeps a published table.
+    published = [v for v in os.listdir(root) if os.path.isdir(os.path.join(root, v, "features"))]
+    assert published == [f"v{n}"]
     # A fresh object over the same folder reads the same table and skips replays.
     again = UserSignalState(spark, root, users, compact_every=2)
     assert not again.merge(tables.load_transactions(spark, files[0]), "b0")
