@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators.ranking import running_totals
+from payrisk.session import written
 
 BOX_COLUMNS = ["q1", "median", "q3", "low_whisker", "high_whisker", "outliers"]
 
@@ -58,7 +59,7 @@ def exact_quantiles(
     if counts is None:
         # Written once: sizing the widest group below and the quantiles
         # themselves would otherwise each recompute the input.
-        counts = value_counts(df, value_col, groups).checkpoint(eager=True)
+        counts = written(value_counts(df, value_col, groups))
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
     widest = counts.groupBy(*gkeys).count().agg(F.max("count")).first()[0] or 0
@@ -113,7 +114,7 @@ def box_summary(df: DataFrame, value_col: str, group_cols=(), whisker: float = 1
     gkeys = groups or ["_g"]
     # Written once and shared by the quantiles, their sizing pass and the
     # whisker pass, instead of recomputing the input for each.
-    counts = value_counts(df, value_col, groups).checkpoint(eager=True)
+    counts = written(value_counts(df, value_col, groups))
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
     q = exact_quantiles(None, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75}, gkeys, counts=counts)

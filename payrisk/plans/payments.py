@@ -15,7 +15,7 @@ from payrisk.operators.models import fit_logistic, fraud_scores
 from payrisk.operators.preprocessing import Preprocessor, fit_preprocessor
 from payrisk.operators.split import stratified_split
 from payrisk.plans.inputs import payments_path
-from payrisk.session import input_signature, job_folder, path_exists
+from payrisk.session import input_signature, job_folder, path_exists, written
 from payrisk.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def fit_payment_model(spark: SparkSession, data_dir: str, seed: int = 42):
         prep = Preprocessor.from_json(spark.read.text(f"{folder}/prep").first()[0])
         model = LogisticRegressionModel.load(f"{folder}/model")
         return prep, model, spark.read.parquet(f"{folder}/split")
-    parts = stratified_split(pay, LABEL, "transaction_id", 0.2, seed).checkpoint(eager=True)
+    parts = written(stratified_split(pay, LABEL, "transaction_id", 0.2, seed))
     train = parts.where(F.col("split") == "train")
     prep = fit_preprocessor(train, NUMERIC + CALENDAR, CATEGORICAL)
     model = fit_logistic(train, prep, LABEL)

@@ -13,6 +13,7 @@ from payrisk.operators import comparison as cmp
 from payrisk.operators import profiling
 from payrisk.operators.ranking import dense_rank_by_count
 from payrisk.plans.inputs import train_side
+from payrisk.session import written
 from payrisk.sources import tables
 from payrisk.sources.tables import table_path
 
@@ -186,7 +187,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per labelled active user, shared by most sections: written once
     # to the checkpoint folder so every section reads it instead of
     # recomputing it from the transactions.
-    signals = cmp.report_signals(side.users, side.transactions).checkpoint(eager=True)
+    signals = written(cmp.report_signals(side.users, side.transactions))
     users = side.users
     ltx = cmp.labelled_transactions(side.users, side.transactions)
 

@@ -24,7 +24,7 @@ from payrisk.operators.preprocessing import Preprocessor, balanced_weights as ad
 from payrisk.operators.ranking import largest_group, running_totals
 from payrisk.operators.split import stratified_split as split_rows
 from payrisk.plans import features as feature_jobs
-from payrisk.session import input_signature, job_folder, path_exists
+from payrisk.session import input_signature, job_folder, path_exists, written
 from payrisk.sources import sinks, tables
 from payrisk.sources.tables import table_path
 
@@ -53,7 +53,7 @@ def _train_paths(data_dir: str) -> list[str]:
 def split_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Labelled train users' signals with a ``split`` column, written once."""
     labelled = feature_jobs.user_features(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return split_rows(labelled, LABEL, "id_user", 0.2, seed).checkpoint(eager=True)
+    return written(split_rows(labelled, LABEL, "id_user", 0.2, seed))
 
 
 def fit_user_model(spark: SparkSession, data_dir: str, rounds: int = 100, seed: int = 42) -> UserModel:
@@ -158,9 +158,9 @@ def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     long = f.select(LABEL, F.explode(arr).alias("_e")).select("_e.signal", "_e.v", LABEL)
     # One row per (signal, distinct value): written once so that sizing the
     # largest signal and ordering the values do not both recompute the signals.
-    tab = long.groupBy("signal", "v").agg(
+    tab = written(long.groupBy("signal", "v").agg(
         F.count_if(F.col(LABEL) == 1).alias("_pos"), F.count_if(F.col(LABEL) == 0).alias("_neg")
-    ).checkpoint(eager=True)
+    ))
     ranked = running_totals(tab, "v", F.col("_neg"), ["signal"], "_cumneg", group_rows=largest_group(tab, ["signal"]))
     below = F.col("_cumneg") - F.col("_neg")
     agg = ranked.groupBy("signal").agg(

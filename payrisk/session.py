@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for job outputs and state: the cluster's checkpoint folder.
 
-    It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Jobs that write tables or keep state put them below it,
-    so that every executor and a restarted driver see the same files.
+    It is read from the session (the context's checkpoint folder or
+    ``spark.checkpoint.dir``). Jobs that write tables or keep state put them
+    below it, so that every executor and a restarted driver see the same
+    files. A cluster session without one is an error; a local-mode session,
+    whose executors share the driver's disk, gets a new folder of its own
+    under the system temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="payrisk-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written below the shared folder; the result
+    reads those files, so later uses neither recompute ``df`` nor carry its
+    lineage (a lost executor re-reads the files instead of rerunning it)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fingerprint(*parts: str) -> str:
     """Short stable name for a set of input paths and parameters."""
     h = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()
