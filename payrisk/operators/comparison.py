@@ -309,11 +309,14 @@ def class_values(signals: DataFrame, label: str = LABEL) -> DataFrame:
         percent(F.count_if(F.col("name_match") == 1), F.count("*")).alias("name_match"),
         percent(F.count_if(F.col("has_night") == 1), F.count("*")).alias("night_payment"),
         F.avg("tx_count").alias("tx_per_user"),
+        # As instant_rate: among users whose first payment came after
+        # registration, the percent who paid within a minute (null if none).
+        percent(F.count_if((F.col("delay") > 0) & (F.col("delay") < 60.0)), F.count_if(F.col("delay") > 0)).alias(
+            "instant_payment"
+        ),
     )
-    inst = instant_rate(signals, label=label).select(label, F.col("pct").alias("instant_payment"))
     names = [n for n, _ in SUMMARY_SIGNALS]
-    wide = per_user.join(inst, label, "left")
-    return wide.select(
+    return per_user.select(
         label,
         F.explode(F.array(*[F.struct(F.lit(n).alias("signal"), F.col(n).cast("double").alias("value")) for n in names])).alias("_s"),
     ).select("_s.signal", label, "_s.value")

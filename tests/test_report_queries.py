@@ -44,3 +44,12 @@ def test_report_matches_sql(spark, sf_small, job, query):
 def test_boxes_on_odd_rows(spark, data_root, job, query):
     odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), odd, query)
+
+
+def test_summary_values_equal_their_reports(spark, sf_small):
+    summary = {r.signal: r for r in jobs.signal_summary(spark, sf_small).collect()}
+    for signal, job in [("instant_payment", jobs.instant_rate), ("fraud_error", jobs.fraud_error_rate),
+                        ("night_payment", jobs.night_rate), ("country_mismatch", jobs.mismatch_rate)]:
+        per_class = {r.is_fraud: r.pct for r in job(spark, sf_small).collect()}
+        assert summary[signal].fraud_value == pytest.approx(per_class.get(1))
+        assert summary[signal].legit_value == pytest.approx(per_class.get(0))
