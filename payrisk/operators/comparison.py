@@ -124,9 +124,8 @@ def user_tx_counts(signals: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def tx_count_summary(signals: DataFrame, label: str = LABEL) -> DataFrame:
-    box = box_summary(signals, "tx_count", [label])
-    mean = signals.groupBy(label).agg(F.avg("tx_count").alias("mean"))
-    return box.join(mean, label).select(
+    box = box_summary(signals, "tx_count", [label], with_mean=True)
+    return box.select(
         label, F.col("n").alias("users"), "mean", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers"
     )
 

@@ -107,9 +107,12 @@ def exact_quantiles(
     return out.drop("_g") if not groups else out
 
 
-def box_summary(df: DataFrame, value_col: str, group_cols=(), whisker: float = 1.5) -> DataFrame:
+def box_summary(
+    df: DataFrame, value_col: str, group_cols=(), whisker: float = 1.5, with_mean: bool = False
+) -> DataFrame:
     """Per group: ``n``, q1, median, q3 (interpolated), whiskers at the furthest
-    values within ``whisker`` x IQR of the quartiles, and the count outside."""
+    values within ``whisker`` x IQR of the quartiles, and the count outside;
+    with ``with_mean``, also the mean, from the same value counts."""
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
     # Written once and shared by the quantiles, their sizing pass and the
@@ -127,9 +130,11 @@ def box_summary(df: DataFrame, value_col: str, group_cols=(), whisker: float = 1
         F.min(F.when(inside, v)).alias("low_whisker"),
         F.max(F.when(inside, v)).alias("high_whisker"),
         F.coalesce(F.sum(F.when(~inside, F.col("_c"))), F.lit(0)).cast("bigint").alias("outliers"),
+        (F.sum(v * F.col("_c")) / F.sum("_c")).alias("mean"),
     )
     out = fences.join(stats, gkeys).select(
-        *gkeys, F.col("_n").cast("bigint").alias("n"), "q1", "median", "q3", "low_whisker", "high_whisker", "outliers"
+        *gkeys, F.col("_n").cast("bigint").alias("n"), "q1", "median", "q3", "low_whisker", "high_whisker", "outliers",
+        *(["mean"] if with_mean else []),
     )
     return out.drop("_g") if not groups else out
 
