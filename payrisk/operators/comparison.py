@@ -19,6 +19,7 @@ from payrisk.functions.time import MICROS_PER_SECOND, epoch_micros, is_night
 from payrisk.operators import features as feat
 from payrisk.operators.distributions import approx_quantiles, box_summary, kernel_density
 from payrisk.operators.skew import hot_keys, salted_user_join
+from payrisk.session import written
 
 LABEL = "is_fraud"
 
@@ -235,10 +236,13 @@ def channel_fraud_rate(users: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def transaction_type_mix(labelled_tx: DataFrame, label: str = LABEL) -> DataFrame:
+def transaction_type_mix(labelled_tx: DataFrame, label: str = LABEL, rows: str | None = None) -> DataFrame:
+    """Share of each payment type within each class. With ``rows``, each input
+    row stands for that many transactions."""
+    n = F.count("*") if rows is None else F.sum(rows).cast("bigint")
     counts = (
         labelled_tx.where(F.col("transaction_type").isNotNull())
-        .groupBy(label, "transaction_type").agg(F.count("*").alias("n"))
+        .groupBy(label, "transaction_type").agg(n.alias("n"))
     )
     return share_within_class(counts, "n", label)
 
@@ -247,8 +251,17 @@ def known_amounts(labelled_tx: DataFrame) -> DataFrame:
     return labelled_tx.where(F.col("amount").isNotNull() & ~F.isnan("amount"))
 
 
-def amount_box(labelled_tx: DataFrame, label: str = LABEL) -> DataFrame:
-    return box_summary(known_amounts(labelled_tx), "amount", [label])
+def amount_box(labelled_tx: DataFrame, label: str = LABEL, rows: str | None = None) -> DataFrame:
+    """Box summary of known amounts per class. With ``rows``, each input row
+    stands for that many transactions."""
+    weight = None if rows is None else F.col(rows)
+    return box_summary(known_amounts(labelled_tx), "amount", [label], weight=weight)
+
+
+def type_amount_counts(labelled_tx: DataFrame, label: str = LABEL) -> DataFrame:
+    """Transactions per (class, payment type, amount), written once so the
+    payment-type mix and the amount summary share one pass over the join."""
+    return written(labelled_tx.groupBy(label, "transaction_type", "amount").agg(F.count("*").alias("rows")))
 
 
 def amount_density(labelled_tx: DataFrame, label: str = LABEL, grid_points: int = 200, cut: float = 3.0) -> DataFrame:

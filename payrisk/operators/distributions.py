@@ -108,16 +108,22 @@ def exact_quantiles(
 
 
 def box_summary(
-    df: DataFrame, value_col: str, group_cols=(), whisker: float = 1.5, with_mean: bool = False
+    df: DataFrame,
+    value_col: str,
+    group_cols=(),
+    whisker: float = 1.5,
+    with_mean: bool = False,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Per group: ``n``, q1, median, q3 (interpolated), whiskers at the furthest
     values within ``whisker`` x IQR of the quartiles, and the count outside;
-    with ``with_mean``, also the mean, from the same value counts."""
+    with ``with_mean``, also the mean, from the same value counts. ``weight``
+    (a row count per row, default 1) lets ``df`` be a table of counted rows."""
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
     # Written once and shared by the quantiles, their sizing pass and the
     # whisker pass, instead of recomputing the input for each.
-    counts = written(value_counts(df, value_col, groups))
+    counts = written(value_counts(df, value_col, groups, weight))
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
     q = exact_quantiles(None, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75}, gkeys, counts=counts)

@@ -181,7 +181,9 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and whiskers of transactions per user), first_tx_delay (median and
     quartiles), amount (quartiles), the eight per-class signal values, and
     signal_correlation (r per flag pair, is_fraud null). The per-user signal
-    table is computed once and shared by every section.
+    table is computed once and shared by every section, and the labelled
+    transactions are joined once, into counts per (class, payment type,
+    amount) that the payment-type and amount sections share.
     """
     side = train_side(spark, data_dir)
     # One row per labelled active user, shared by most sections: written once
@@ -189,7 +191,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # recomputing it from the transactions.
     signals = written(cmp.report_signals(side.users, side.transactions))
     users = side.users
-    ltx = cmp.labelled_transactions(side.users, side.transactions)
+    ltx = cmp.type_amount_counts(cmp.labelled_transactions(side.users, side.transactions))
 
     def long(df: DataFrame, section: str, item_col: str | None, value_cols: list[str]) -> DataFrame:
         item = F.col(item_col).cast("string") if item_col else F.lit(None).cast("string")
@@ -205,10 +207,10 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         long(cmp.class_balance(users), "class_balance", None, ["users", "pct"]),
         long(cmp.traffic_mix(users), "traffic_mix", "traffic_type", ["share"]),
-        long(cmp.transaction_type_mix(ltx), "transaction_type_mix", "transaction_type", ["share"]),
+        long(cmp.transaction_type_mix(ltx, rows="rows"), "transaction_type_mix", "transaction_type", ["share"]),
         long(cmp.tx_count_summary(signals), "tx_count", None, ["users", "mean", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers"]),
         long(cmp.first_tx_delay_summary(signals), "first_tx_delay", None, ["users", "median", "q1", "q3"]),
-        long(cmp.amount_box(ltx), "amount", None, ["n", "q1", "median", "q3"]),
+        long(cmp.amount_box(ltx, rows="rows"), "amount", None, ["n", "q1", "median", "q3"]),
         cmp.class_values(signals).select(F.lit("signals").alias("section"), "is_fraud", F.col("signal").alias("item"), "value"),
         cmp.signal_correlation(cmp.signal_table(signals)).select(
             F.lit("signal_correlation").alias("section"), F.lit(None).cast("int").alias("is_fraud"),

@@ -53,3 +53,15 @@ def test_summary_values_equal_their_reports(spark, sf_small):
         per_class = {r.is_fraud: r.pct for r in job(spark, sf_small).collect()}
         assert summary[signal].fraud_value == pytest.approx(per_class.get(1))
         assert summary[signal].legit_value == pytest.approx(per_class.get(0))
+
+
+def test_exploration_sections_equal_their_reports(spark, sf_small):
+    rep = jobs.exploration_report(spark, sf_small)
+    mix = {(r.is_fraud, r.item): r.value for r in rep.where("section = 'transaction_type_mix'").collect()}
+    want = {(r.is_fraud, f"{r.transaction_type}:share"): r.share for r in jobs.transaction_type_mix(spark, sf_small).collect()}
+    assert mix.keys() == want.keys()
+    assert all(mix[k] == pytest.approx(want[k]) for k in want)
+    amount = {(r.is_fraud, r.item): r.value for r in rep.where("section = 'amount'").collect()}
+    for r in jobs.amount_box(spark, sf_small).collect():
+        for c in ("n", "q1", "median", "q3"):
+            assert amount[(r.is_fraud, c)] == pytest.approx(float(r[c]))
