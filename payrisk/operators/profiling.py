@@ -46,11 +46,11 @@ def missing_values(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def column_drift(reference: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
-    """Per numeric column, how ``current`` differs from ``reference``.
+def column_drift(baseline: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
+    """Per numeric column, how ``current`` differs from ``baseline``.
 
     One row per column: rows of each side, the mean over finite values of
-    each side, their difference (current minus reference) and each side's
+    each side, their difference (current minus baseline) and each side's
     percent of rows whose value is non-zero. Each side is one aggregation
     (partial on every task) whose single row is turned into one row per
     column; the two small results are joined on the column name.
@@ -74,9 +74,9 @@ def column_drift(reference: DataFrame, current: DataFrame, columns: list[str]) -
             F.try_divide(F.col("_e.nz").cast("double") * 100.0, F.col("_rows").cast("double")).alias(f"{tag}_nonzero_pct"),
         )
 
-    ref, cur = side(reference, "reference"), side(current, "current")
+    ref, cur = side(baseline, "baseline"), side(current, "current")
     return ref.join(cur, "column_name").select(
-        "column_name", "reference_rows", "current_rows", "reference_mean", "current_mean",
-        (F.col("current_mean") - F.col("reference_mean")).alias("mean_shift"),
-        "reference_nonzero_pct", "current_nonzero_pct",
+        "column_name", "baseline_rows", "current_rows", "baseline_mean", "current_mean",
+        (F.col("current_mean") - F.col("baseline_mean")).alias("mean_shift"),
+        "baseline_nonzero_pct", "current_nonzero_pct",
     )

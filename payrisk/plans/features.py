@@ -34,18 +34,18 @@ def user_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal, train users against test users: means and non-zero shares.
 
     Checks that the population the model scores looks like the one it was
-    trained on. Train is the reference side, test the current side; every
+    trained on. Train is the baseline side, test the current side; every
     user of each table counts, active or not, as in the feature tables.
     """
     drift = column_drift(user_features(spark, data_dir), test_user_features(spark, data_dir), feat.SIGNAL_COLUMNS)
     return drift.select(
         F.col("column_name").alias("signal"),
-        F.col("reference_rows").alias("train_users"),
+        F.col("baseline_rows").alias("train_users"),
         F.col("current_rows").alias("test_users"),
-        F.col("reference_mean").alias("train_mean"),
+        F.col("baseline_mean").alias("train_mean"),
         F.col("current_mean").alias("test_mean"),
         "mean_shift",
-        F.col("reference_nonzero_pct").alias("train_nonzero_pct"),
+        F.col("baseline_nonzero_pct").alias("train_nonzero_pct"),
         F.col("current_nonzero_pct").alias("test_nonzero_pct"),
     )
 

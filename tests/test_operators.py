@@ -230,9 +230,9 @@ def test_column_drift_small_case(spark):
     cur = spark.createDataFrame([(2.0, 1), (float("nan"), 1)], "a double, b int")
     got = {r.column_name: r for r in column_drift(ref, cur, ["a", "b"]).collect()}
     a, b = got["a"], got["b"]
-    assert (a.reference_rows, a.current_rows) == (4, 2)
-    assert a.reference_mean == pytest.approx(2.0) and a.current_mean == pytest.approx(2.0)
+    assert (a.baseline_rows, a.current_rows) == (4, 2)
+    assert a.baseline_mean == pytest.approx(2.0) and a.current_mean == pytest.approx(2.0)
     assert a.mean_shift == pytest.approx(0.0)
-    assert a.reference_nonzero_pct == pytest.approx(75.0) and a.current_nonzero_pct == pytest.approx(100.0)
-    assert b.reference_mean == pytest.approx(0.75) and b.current_mean == pytest.approx(1.0)
-    assert b.reference_nonzero_pct == pytest.approx(50.0)
+    assert a.baseline_nonzero_pct == pytest.approx(75.0) and a.current_nonzero_pct == pytest.approx(100.0)
+    assert b.baseline_mean == pytest.approx(0.75) and b.current_mean == pytest.approx(1.0)
+    assert b.baseline_nonzero_pct == pytest.approx(50.0)
