@@ -224,10 +224,14 @@ def mismatch_policies(users: DataFrame, tx: DataFrame) -> DataFrame:
     which distinct non-null card countries differ from the registration
     country, so the transactions are reduced before the join.
     """
-    nulls = tx.groupBy("id_user").agg(F.count_if(F.col("card_country").isNull()).alias("_nulls"))
+    nulls = tx.groupBy("id_user").agg(
+        F.count_if(F.col("card_country").isNull()).alias("_nulls"), F.count("*").alias("_rows")
+    )
     countries = tx.where(F.col("card_country").isNotNull()).select("id_user", F.col("card_country").alias("value")).distinct()
     u = users.select("id_user", "reg_country")
-    differs = salted_user_join(countries, u, "value").groupBy("id_user", "_salt").agg(
+    # A user has no more distinct countries than rows: hot users come from the counts above.
+    hot = hot_keys(nulls, "_rows")
+    differs = salted_user_join(countries, u, "value", hot=hot).groupBy("id_user", "_salt").agg(
         any_flag(F.col("value") != F.col("reg_country")).alias("_diff")
     ).groupBy("id_user").agg(F.max("_diff").alias("_diff"))
     j = u.join(nulls, "id_user").join(differs, "id_user", "left")
