@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.llm.mixing import mix_sources
+from payrisk.llm.packing import pack
+from payrisk.llm.quality import judge_quality
 from payrisk.llm.secret_scan import scan_secrets
 from payrisk.sources.tables import table_path
 
@@ -15,3 +20,27 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document."""
     return scan_secrets(documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and quality verdict of every document, trusting those labelled good."""
+    return judge_quality(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document placed in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default the environment
+    variable TOKENIZER_DIR names it.
+    """
+    return pack(documents(spark, data_dir), tokenizer_file(tokenizer_dir))
+
+
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's places in a mix that repeats rare sources up to twice."""
+    mixed = mix_sources(documents(spark, data_dir), repetitions=2.0)
+    return mixed.select("doc_id", "source", "mix_pass", "mix_weight", "mix_place")

@@ -140,7 +140,7 @@ def secret_spans(
         _located(text, candidates, 3, is_random),
         lambda s: ~F.exists(by_form, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
     )
-    return F.array_sort(F.concat(by_form, by_entropy))
+    return F.sort_array(F.concat(by_form, by_entropy))
 
 
 def _names(spans: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,8 @@ def words(text: Column) -> Column:
 def sha256_hex(text: Column) -> Column:
     """Lower-case hexadecimal SHA-256 of the UTF-8 bytes of ``text``."""
     return F.sha2(text, 256)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
