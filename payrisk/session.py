@@ -4,43 +4,52 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_root(spark: SparkSession) -> str:
-    """Folder for job outputs and state: the cluster's checkpoint folder.
-
-    It is read from the session (the context's checkpoint folder or
-    ``spark.checkpoint.dir``). Jobs that write tables or keep state put them
-    below it, so that every executor and a restarted driver see the same
-    files. A cluster session without one is an error; a local-mode session,
-    whose executors share the driver's disk, gets a new folder of its own
-    under the system temporary folder.
-    """
+def _session_folder(spark: SparkSession) -> str:
+    """Spark's own checkpoint folder of this session, new for every session."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
+    if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if not root:
-        if not sc.master.startswith("local"):
+        if not root and not sc.master.startswith("local"):
             raise RuntimeError(
                 "no shared folder: set spark.checkpoint.dir (or call "
                 "SparkContext.setCheckpointDir) to a folder every executor can reach"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="payrisk-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="payrisk-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Durable folder for job outputs, models and state.
+
+    It is the folder configured in ``spark.checkpoint.dir`` (or given to
+    ``SparkContext.setCheckpointDir``), not the folder that Spark adds below
+    it for each session, so that a restarted job finds what an earlier
+    session left. A cluster session without one is an error; a local-mode
+    session, whose executors share the driver's disk, gets a new folder of its
+    own under the system temporary folder.
+    """
+    return _session_folder(spark).rpartition("/")[0]
 
 
 def written(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written below the shared folder; the result
-    reads those files, so later uses neither recompute ``df`` nor carry its
-    lineage (a lost executor re-reads the files instead of rerunning it)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and written as Parquet below the shared folder.
+
+    The result reads those files: later uses neither recompute ``df`` nor
+    carry its lineage, read only the columns they need, and survive a lost
+    executor. The files go when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{_session_folder(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fingerprint(*parts: str) -> str:
