@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.llm.mixing import mix_sources
+from payrisk.llm.near_dedup import near_duplicates
 from payrisk.llm.packing import pack
 from payrisk.llm.quality import judge_quality
 from payrisk.llm.secret_scan import scan_secrets
@@ -44,3 +45,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's places in a mix that repeats rare sources up to twice."""
     mixed = mix_sources(documents(spark, data_dir), repetitions=2.0)
     return mixed.select("doc_id", "source", "mix_pass", "mix_weight", "mix_place")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word runs."""
+    return near_duplicates(documents(spark, data_dir), words=4, percent=80)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.text import let
+
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
@@ -183,3 +185,8 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
         lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["next"] + 1, F.length(text))),
     )
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with the secrets in ``text`` replaced by ``mark``; every other column as it is."""
+    return docs.withColumn("text", let(secret_spans(F.col("text")), lambda spans: redact(F.col("text"), spans, mark)))
