@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payrisk.llm.language import identify_languages, learn
 from payrisk.llm.mixing import mix_sources
 from payrisk.llm.near_dedup import near_duplicates
 from payrisk.llm.packing import pack
 from payrisk.llm.quality import judge_quality
+from payrisk.llm.repeated_text import remove_repeated
 from payrisk.llm.secret_scan import scan_secrets
 from payrisk.sources.tables import table_path
 
@@ -50,3 +53,19 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word runs."""
     return near_duplicates(documents(spark, data_dir), words=4, percent=80)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them.
+
+    The quarter whose ids have remainder 2 is held out to measure accuracy.
+    """
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere too."""
+    return remove_repeated(documents(spark, data_dir), 200).drop("spans")
