@@ -14,7 +14,7 @@ from payrisk.llm.shingles import mixed
 from payrisk.llm.suffix_sort import common_prefixes, deep_shallow_order
 from payrisk.session import written
 
-#: Rows of a table that is broadcast, at most; larger ones are shuffled.
+#: Rows, with the elements of their arrays, of a table that is broadcast, at most; larger ones are shuffled.
 BROADCAST_ROWS = 2_000_000
 #: Suffixes sorted at once, unless more share an anchor.
 TOGETHER = 20_000
@@ -92,10 +92,23 @@ def repeated_around(lefts: list[bytes], rights: list[bytes], length: int) -> tup
     return np.where(far < 0, 0, far), np.where(far < 0, 0, length - near)
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """A written table, broadcast if it is known to be small."""
+def _bounded(df: DataFrame, array: str | None = None) -> DataFrame:
+    """A written table of numbers, broadcast if it is known to be small."""
     df = written(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    elements = F.sum(F.size(array)) if array else F.lit(0)
+    size = df.agg((F.count(F.lit(1)) + F.coalesce(elements, F.lit(0))).alias("n")).first().n
+    return F.broadcast(df) if size <= BROADCAST_ROWS else df
+
+
+def _runs(spans: list) -> list[dict[str, int]]:
+    """Overlapping and touching ``spans`` joined, in order."""
+    runs: list[dict[str, int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if runs and start <= runs[-1]["end"]:
+            runs[-1]["end"] = max(end, runs[-1]["end"])
+        else:
+            runs.append({"start": start, "end": end})
+    return runs
 
 
 def _key(text: Column) -> Column:
@@ -103,7 +116,7 @@ def _key(text: Column) -> Column:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Byte spans of the different ``texts`` (id, text) that a repeated string covers: id, starts and ends."""
+    """Runs of bytes in the different ``texts`` (id, text) that repeated strings cover: id and spans."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -143,13 +156,18 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         if held and sum(map(len, held)):
             yield settle(pd.concat(held, ignore_index=True))
 
+    def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"id": frame["id"], "spans": [_runs(s) for s in frame["spans"]]})
+
     found = written(texts.mapInPandas(find, "id long, at long, anchor long"))
     twice = _bounded(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
-    places = _bounded(found.join(twice, "anchor").groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("places")))
-    suffixes = texts.join(places, "id").mapInPandas(surround, "anchor long, id long, at long, before binary, after binary")
+    places = written(found.join(twice, "anchor").groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("places")))
+    suffixes = texts.join(_bounded(places.select("id")), "id", "left_semi").join(places, "id").mapInPandas(surround, "anchor long, id long, at long, before binary, after binary")
     return (
         suffixes.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort, "id long, start long, end long")
-        .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .mapInPandas(join, "id long, spans array<struct<start:long,end:long>>")
     )
 
 
@@ -173,24 +191,19 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     copied = _bounded(long.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("id")).where("n > 1").select("key", "id"))
     single = long.join(copied, "key", "left_anti").select(F.col("doc_id").alias("id"), "text")
     one_each = long.join(copied.withColumnRenamed("id", "doc_id"), ["key", "doc_id"]).groupBy("doc_id").agg(F.first("text").alias("text"))
-    spans = _bounded(repeated_spans(single.unionByName(one_each.withColumnRenamed("doc_id", "id")), length))
+    spans = _bounded(repeated_spans(single.unionByName(one_each.withColumnRenamed("doc_id", "id")), length), "spans")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = []
             for doc_id, text, whole, spans in zip(frame["doc_id"], frame["text"], frame["whole"], frame["spans"]):
                 data = text.encode("utf-8")
-                runs: list[list[int]] = []
-                for start, end in [(0, len(data))] if whole else sorted((s["start"], s["end"]) for s in (spans if spans is not None else [])):
-                    if runs and start <= runs[-1][1]:
-                        runs[-1][1] = max(end, runs[-1][1])
-                    else:
-                        runs.append([start, end])
+                runs = [{"start": 0, "end": len(data)}] if whole else list(spans) if spans is not None else []
                 kept, last = hashlib.sha256(), 0
-                for start, end in [*runs, [len(data), len(data)]]:
-                    kept.update(data[last:start])
-                    last = end
-                found.append((doc_id, len(data), sum(e - s for s, e in runs), len(runs), kept.hexdigest(), [{"start": s, "end": e} for s, e in runs]))
+                for run in [*runs, {"start": len(data), "end": len(data)}]:
+                    kept.update(data[last : run["start"]])
+                    last = run["end"]
+                found.append((doc_id, len(data), sum(r["end"] - r["start"] for r in runs), len(runs), kept.hexdigest(), runs))
             yield pd.DataFrame(found, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     return (
