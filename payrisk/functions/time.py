@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # seconds and an explicit offset ('Z' or +hh:mm / -hh:mm).
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 MICROS_PER_SECOND = 1_000_000

@@ -223,9 +223,12 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def approx_unique_cards(spark: SparkSession, data_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct cards per id_user of the train transactions (HyperLogLog++)."""
+def approx_unique_cards(spark: SparkSession, data_dir: str, log_size: int = 12) -> DataFrame:
+    """Estimated distinct cards per id_user of the train transactions.
+
+    The sketches hold up to 2 ** ``log_size`` entries and start small, as most
+    users have a handful of cards.
+    """
     tx = tables.read_transactions(spark, table_path(data_dir, "train_transactions"))
-    return tx.groupBy("id_user").agg(
-        F.approx_count_distinct("card_mask_hash", relative_error).cast("bigint").alias("cards_est")
-    )
+    sketch = F.hll_sketch_agg("card_mask_hash", F.lit(log_size))
+    return tx.groupBy("id_user").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("cards_est"))
