@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from payrisk.llm.components import connected_components
 from payrisk.llm.shingles import mixed, shingle_set
@@ -25,6 +26,8 @@ MISSES = 1e-6
 #: Equal tokens, as a part of the similarity asked for, under which a pair is
 #: not compared in full: five standard deviations below what is expected.
 DOUBT = 0.68
+#: Texts whose shingles leave a task together.
+TEXTS = 200
 #: Ids that are broadcast to pick out documents, at most: 16 MB.
 BROADCAST_IDS = 2_000_000
 
@@ -56,7 +59,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _nodes(sketches: DataFrame, trees: int, depth: int) -> DataFrame:
-    """Node of every document in every tree after ``depth`` tokens: id, tree and node."""
+    """Node of every document in every tree after ``depth`` tokens: id, node, size of its set and a bit of each token."""
     order = np.argsort(mixed(np.arange(trees * TOKENS, dtype=np.uint64)).reshape(trees, TOKENS), axis=1)[:, :depth]
 
     def branch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,12 +69,13 @@ def _nodes(sketches: DataFrame, trees: int, depth: int) -> DataFrame:
                 node = np.broadcast_to(np.arange(trees, dtype=np.uint64), (len(frame), trees))
                 for level in range(depth):
                     node = mixed(node * np.uint64(0x9E3779B97F4A7C15) + tokens[:, order[:, level]])
+                bits = np.packbits((tokens & np.uint64(1)).astype(bool), axis=1).view(np.int64).ravel()
                 yield pd.DataFrame({
-                    "id": np.repeat(frame["id"].to_numpy(), trees), "tree": np.tile(np.arange(trees, dtype=np.int32), len(frame)),
-                    "node": node.ravel().view(np.int64),
+                    "id": np.repeat(frame["id"].to_numpy(), trees), "node": node.ravel().view(np.int64),
+                    "size": np.repeat(frame["n_shingles"].to_numpy(), trees), "bits": np.repeat(bits, trees),
                 })
 
-    return sketches.select("id", "tokens").mapInPandas(branch, "id long, tree int, node long")
+    return sketches.select("id", "tokens", "n_shingles").mapInPandas(branch, "id long, node long, size long, bits long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -119,6 +123,39 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(sized).mapInPandas(alike, "a long, b long")
 
 
+def _sharing_rare(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, component) of different components that may be similar enough.
+
+    Every set is ordered by how few members hold a shingle. The first shingle
+    that two similar sets share comes so early in both that enough are left
+    for their intersection; only pairs with such a shingle are returned, and
+    no similar pair is missed. Shingles of one component alone pair nothing.
+    """
+
+    def explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i in range(0, len(frame), TEXTS):
+                part = frame.iloc[i : i + TEXTS]
+                sets = [shingle_set(t, words) for t in part["text"]]
+                yield pd.DataFrame({"id": np.repeat(part["doc_id"].to_numpy(), [len(s) for s in sets]), "shingle": np.concatenate(sets).view(np.int64)})
+
+    chosen = texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    held = written(chosen.mapInPandas(explode, "id long, shingle long").distinct())
+    of_one = W.partitionBy("id")
+    placed = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "shingle").select(
+        "id", "shingle", F.count(F.lit(1)).over(of_one).alias("size"),
+        F.row_number().over(of_one.orderBy(F.desc("holders"), F.desc("shingle"))).alias("ahead"),
+    )
+    early = written(placed.where(F.col("ahead") * 100 >= F.col("size") * percent).join(members, "id"))
+    between = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    early = written(early.join(between.select("shingle"), "shingle"))
+    x, y = (early.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "ahead")]) for side in "xy")
+    enough = F.least("ahead_x", "ahead_y") * (100 + percent) >= (F.col("size_x") + F.col("size_y")) * percent
+    return x.join(y, "shingle").where((F.col("id_x") < F.col("id_y")) & (F.col("component_x") != F.col("component_y")) & enough).select(
+        F.col("id_x").alias("a"), F.col("id_y").alias("b")
+    ).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -132,14 +169,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     documents by their minwise tokens, chosen in an order of the tree's own.
     In every node all members are compared with the least; where more than
     one component is left, all pairs between components are, unless they are
-    too many: then the node branches further, to the last depth. The number of trees follows from
-    ``MISSES``. Links count only if the whole sets confirm them.
+    too many: then the node branches further. Members of nodes that are still
+    too large at the last depth are compared if they share a rare enough
+    shingle. The number of trees follows from ``MISSES``. Links count only if
+    the whole sets confirm them.
 
     One row per row of ``docs``; rows that repeat an id belong together if
     their texts do. Null, empty and blank texts have no shingles and link with
     nothing. Other columns are ignored.
     """
-    chance = (percent / 100) ** DEPTHS[0]
+    alike = percent / 100
+    chance = alike ** DEPTHS[0]
     trees = math.ceil(math.log(MISSES) / math.log(1 - chance)) if chance < 1 else 1
     rows = written(_sketches(docs, words))
     key = ["digest", "digest2", "n_shingles"]
@@ -147,6 +187,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
     )
     texts = docs.select("doc_id", "text")
+    # Bits of tokens in which similar sets differ at most: five standard deviations over what is expected.
+    differ = TOKENS * (1 - alike) / 2 + 5 * math.sqrt(TOKENS * (1 - alike * alike) / 4)
 
     # A node's members with the node; nodes of one member have nothing to compare.
     def members(of: DataFrame, depth: int) -> DataFrame:
@@ -161,23 +203,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     for deeper in [*DEPTHS[1:], None]:
         component = connected_components(links)
-        placed = nodes.join(component, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+        placed = nodes.join(component, "id", "left").select("node", "id", "size", "bits", F.coalesce("component", "id").alias("component"))
         groups = placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
         mixed_nodes = groups.groupBy("node").agg(
             F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"), F.max(F.struct("n", "component")).alias("main"),
         ).select("node", F.col("main.component").alias("main"), ((F.col("all") * F.col("all") - F.col("within")) / 2 / F.col("all")).alias("each")
         ).where("each > 0")
         open_nodes = written(placed.join(mixed_nodes, "node"))
-        now = open_nodes if deeper is None else open_nodes.where(F.col("each") <= COMPARISONS)
+        now = open_nodes.where(F.col("each") <= COMPARISONS)
         # Members of the largest component are compared with the others only.
-        others = now.where("component <> main").select("node", F.col("id").alias("x"), F.col("component").alias("of_x"), "main")
-        everyone = now.select("node", F.col("id").alias("y"), F.col("component").alias("of_y"))
-        pairs = others.join(everyone, "node").where("of_x <> of_y AND (of_y = main OR x < y)").select(
+        side = lambda x: [F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "size", "bits")]]
+        others = now.where("component <> main").select("node", "main", *side("x"))
+        apart = (F.col("component_x") != F.col("component_y")) & ((F.col("component_y") == F.col("main")) | (F.col("x") < F.col("y")))
+        sized = 100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y")
+        close = F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= differ
+        pairs = others.join(now.select("node", *side("y")), "node").where(apart & sized & close).select(
             F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-        ).distinct().join(checked, ["a", "b"], "left_anti")
+        ).distinct()
+        large = written(open_nodes.where(F.col("each") > COMPARISONS).select("id", "component").distinct())
+        none_large = large.isEmpty()
+        if deeper is None and not none_large:
+            pairs = pairs.unionByName(_sharing_rare(large, texts, words, percent)).distinct()
+        pairs = written(pairs.join(checked, ["a", "b"], "left_anti"))
+        checked = checked.unionByName(pairs)
         links = written(links.unionByName(_confirmed(_possible(pairs, sketches, percent), texts, words, percent)))
-        large = open_nodes.where(F.col("each") > COMPARISONS).select("id").distinct()
-        if deeper is None or large.isEmpty():
+        if deeper is None or none_large:
             break
         nodes = written(members(sketches.join(large, "id", "left_semi"), deeper))
 

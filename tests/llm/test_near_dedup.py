@@ -1,6 +1,7 @@
 import random
 import re
 
+from payrisk.llm import near_dedup
 from payrisk.llm.components import connected_components
 from payrisk.llm.near_dedup import near_duplicates
 
@@ -55,6 +56,16 @@ def test_groups_match_all_pairs(spark):
             assert r.kept == (r.doc_id == r.component_id)
 
 
+def test_large_nodes_lose_no_link(spark, monkeypatch):
+    # No node is small enough for all pairs, so that rare shingles find the links that stars leave.
+    monkeypatch.setattr(near_dedup, "COMPARISONS", 0)
+    monkeypatch.setattr(near_dedup, "DEPTHS", (3,))
+    docs = corpus(5)
+    want = expected(docs, 4, 80)
+    rows = near_duplicates(spark.createDataFrame([(i, t, "x", 1) for i, t in docs], SCHEMA), 4, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (8, 7)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
