@@ -134,7 +134,8 @@ def tx_count_summary(signals: DataFrame, label: str = LABEL) -> DataFrame:
 def tx_count_p95(signals: DataFrame) -> DataFrame:
     from payrisk.operators.distributions import exact_quantiles
 
-    q = exact_quantiles(signals, "tx_count", {"p95": 0.95})
+    # The aggregation over no key gives one row without any user too.
+    q = exact_quantiles(signals, "tx_count", {"p95": 0.95}).agg(F.max("p95").alias("p95"))
     return q.select("p95", (F.col("p95") * 1.5).alias("cap"))
 
 

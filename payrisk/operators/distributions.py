@@ -18,10 +18,6 @@ from payrisk.session import written
 
 BOX_COLUMNS = ["q1", "median", "q3", "low_whisker", "high_whisker", "outliers"]
 
-# Largest number of distinct values per group that Spark's exact percentile
-# may hold in one task's buffer; groups with more use distributed ranks.
-IN_MEMORY_DISTINCT = 1_000_000
-
 
 def _groups(group_cols):
     return list(group_cols) if group_cols else []
@@ -39,14 +35,12 @@ def exact_quantiles(
     probs: dict[str, float],
     group_cols=(),
     counts: DataFrame | None = None,
-    in_memory_distinct: int | None = None,
 ) -> DataFrame:
     """One row per group: ``_n`` (rows) and one column per entry of ``probs``,
     each the linearly interpolated quantile (position p x (n - 1) in sorted order).
 
-    Groups whose distinct values fit one buffer use Spark's exact percentile
-    over (value, count); wider ones find the values at the needed ranks with
-    distributed running totals.
+    Distributed running totals over (value, count) find the values at the
+    needed ranks.
 
     ``counts``, when given, is a value-count table the caller has already
     written (it is read more than once). ``df`` must hold no null or NaN in
@@ -57,21 +51,11 @@ def exact_quantiles(
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
     if counts is None:
-        # Written once: sizing the widest group below and the quantiles
-        # themselves would otherwise each recompute the input.
+        # Written once: the cut points, the ranks and the sizes would otherwise
+        # each recompute the input.
         counts = written(value_counts(df, value_col, groups))
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
-    widest = counts.groupBy(*gkeys).count().agg(F.max("count")).first()[0] or 0
-    limit = IN_MEMORY_DISTINCT if in_memory_distinct is None else in_memory_distinct
-    if widest <= limit:
-        # Every group's distinct values fit one buffer: one aggregation.
-        v = F.col(value_col).cast("double")
-        out = counts.groupBy(*gkeys).agg(
-            F.sum("_c").alias("_n"),
-            *[F.percentile(v, float(p), F.col("_c").cast("bigint")).alias(n) for n, p in probs.items()],
-        )
-        return out.drop("_g") if not groups else out
     ranked = running_totals(counts, value_col, F.col("_c"), gkeys, "_cum")
     sizes = counts.groupBy(*gkeys).agg(F.sum("_c").alias("_n"))
     names = list(probs)
@@ -121,8 +105,8 @@ def box_summary(
     (a row count per row, default 1) lets ``df`` be a table of counted rows."""
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
-    # Written once and shared by the quantiles, their sizing pass and the
-    # whisker pass, instead of recomputing the input for each.
+    # Written once and shared by the quantiles and the whisker pass, instead
+    # of recomputing the input for each.
     counts = written(value_counts(df, value_col, groups, weight))
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))

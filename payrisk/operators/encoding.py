@@ -1,8 +1,8 @@
 """Target encoding of a category by the mean label of the training rows.
 
 The mapping has one row per category seen in training plus an overall row
-(category null). It is a small table, joined back with a broadcast hint only
-after its size is checked against a bound; beyond it the join shuffles.
+(category null). It is joined back without a hint: adaptive execution
+broadcasts it if its measured size allows and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest mapping (categories) joined by broadcast; larger ones are shuffled.
-BROADCAST_CATEGORIES = 1_000_000
-
 
 def fit_target_encoding(train: DataFrame, category: str = "traffic_type", label: str = "is_fraud") -> DataFrame:
     """Mean of the non-null label per non-null category, plus an overall row.
@@ -51,8 +48,6 @@ def apply_target_encoding(
     )
     overall = mapping.where(F.col(category).isNull()).select("fraud_mean").first()
     default = F.lit(overall[0] if overall else None).cast("double")
-    if cats.count() <= BROADCAST_CATEGORIES:
-        cats = F.broadcast(cats)
     joined = df.join(cats, df[category] == cats["_cat"], "left")
     result = joined.withColumn(out, F.coalesce(F.col("_mean"), default)).drop("_cat", "_mean")
     return result.drop(category) if drop else result

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.operators.ranking import largest_group, running_totals
+from payrisk.operators.ranking import running_totals, value_ranges
 
 
 def _pos_neg(df: DataFrame, label: str) -> list[Column]:
@@ -21,7 +19,7 @@ def _auc_from_table(tab: DataFrame, order_col: str, exact: bool) -> DataFrame:
     Pairs with the same score (or range) count one half.
     """
     if exact:
-        ranked = running_totals(tab, order_col, F.col("_neg"), (), "_cumneg", group_rows=largest_group(tab))
+        ranked = running_totals(tab, order_col, F.col("_neg"), (), "_cumneg")
     else:
         w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = tab.withColumn("_cumneg", F.sum("_neg").over(w))
@@ -60,9 +58,8 @@ def roc_curve(df: DataFrame, score: str, label: str = "is_fraud") -> DataFrame:
     base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
     tab = base.groupBy(F.col(score).cast("double").alias("threshold")).agg(*_pos_neg(base, label))
     tab = tab.withColumn("_desc", -F.col("threshold"))
-    rows = largest_group(tab)
-    tp = running_totals(tab, "_desc", F.col("_pos"), (), "true_positives", group_rows=rows)
-    both = running_totals(tp, "_desc", F.col("_neg"), (), "false_positives", group_rows=rows)
+    tp = running_totals(tab, "_desc", F.col("_pos"), (), "true_positives")
+    both = running_totals(tp, "_desc", F.col("_neg"), (), "false_positives")
     totals = tab.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()
     p, n = float(totals["p"] or 0), float(totals["n"] or 0)
     return both.select(
@@ -84,8 +81,7 @@ def approx_roc_auc(df: DataFrame, score: str, label: str = "is_fraud", ranges: i
     base = df.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull()).withColumn(
         "_s", F.col(score).cast("double")
     )
-    cuts = base.approxQuantile("_s", [i / ranges for i in range(1, ranges)], 1.0 / (10 * ranges))
-    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    splits = value_ranges(base, "_s", ranges, 1.0 / (10 * ranges))
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(base)
     tab = binned.groupBy("_b").agg(*_pos_neg(binned, label))
     return _auc_from_table(tab, "_b", exact=False)

@@ -31,15 +31,18 @@ def design(df: DataFrame, prep: Preprocessor, keep: list[str]) -> DataFrame:
 # Rows per training partition: small enough to spread a modest table over the
 # cores, large enough that per-task overhead does not dominate the many
 # passes of an iterative fit.
-ROWS_PER_PARTITION = 5_000
+ROWS_PER_PARTITION = 20_000
 
 
-def training_input(data: DataFrame, rows: int) -> DataFrame:
-    """Spread the design matrix over about one partition per core (fewer for a
-    small table) and keep it in memory (spilling to disk) for the fit's passes."""
-    spark = data.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
-    return data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+def training_input(weighted: DataFrame, rows: int, prep: Preprocessor, label: str) -> DataFrame:
+    """The design matrix, kept in memory (spilling to disk) for the fit's passes.
+
+    Which partition a row is in, and its place there, depend on the rows alone
+    and not on the cores, so that the same rows give the same model anywhere.
+    """
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    placed = weighted.repartition(parts, *weighted.columns).sortWithinPartitions(*weighted.columns)
+    return design(placed, prep, [F.col(label).cast("double").alias("label"), "weight"]).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_boosted_trees(
@@ -54,8 +57,7 @@ def fit_boosted_trees(
 ) -> GBTClassificationModel:
     """Gradient-boosted trees on balanced weights."""
     weighted = balanced_weights(train, label, "weight")
-    data = design(weighted, prep, [F.col(label).cast("double").alias("label"), "weight"])
-    data = training_input(data, weighted.count())
+    data = training_input(weighted, weighted.count(), prep, label)
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds, stepSize=step,
         maxDepth=depth, minInstancesPerNode=min_rows_per_leaf, seed=seed, checkpointInterval=10,
@@ -80,7 +82,7 @@ def fit_logistic(
     """
     weighted = balanced_weights(train, label, "weight")
     n = weighted.count()
-    data = training_input(design(weighted, prep, [F.col(label).cast("double").alias("label"), "weight"]), n)
+    data = training_input(weighted, n, prep, label)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter,
         regParam=1.0 / (inverse_strength * max(n, 1)), elasticNetParam=0.0, standardization=False,

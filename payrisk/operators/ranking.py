@@ -17,24 +17,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this many rows may be ordered inside one task.
-SINGLE_TASK_ROWS = 1_000_000
 
+def value_ranges(df: DataFrame, key: str, buckets: int, error: float | None = None) -> list[float]:
+    """Ends of about ``buckets`` ranges of the numeric ``key`` that hold about equally many rows.
 
-def largest_group(df: DataFrame, group_cols=()) -> int:
-    """Row count of the largest group (one small aggregation)."""
-    if not group_cols:
-        return df.count()
-    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-
-
-def _ranges(df: DataFrame, key: str, buckets: int) -> list[float]:
-    if buckets <= 1:
-        return [-math.inf, math.inf]
+    There are always two ranges at least, as ``Bucketizer`` asks for: without
+    a finite cut point (one bucket, no rows, infinite values only) they meet at 0.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(key, probs, 1.0 / (4 * buckets))
-    inner = sorted({c for c in cuts if c is not None and math.isfinite(c)})
-    return [-math.inf, *inner, math.inf]
+    cuts = df.approxQuantile(key, probs, error or 1.0 / (4 * buckets)) if probs else []
+    return [-math.inf, *(sorted({c for c in cuts if math.isfinite(c)}) or [0.0]), math.inf]
 
 
 def running_totals(
@@ -45,28 +37,18 @@ def running_totals(
     out_col: str = "cum",
     tiebreak: tuple[str, ...] | list[str] = (),
     buckets: int | None = None,
-    group_rows: int | None = None,
 ) -> DataFrame:
     """Append ``out_col``: the inclusive running sum of ``weight`` (default 1)
     within each group, ordered by the numeric ``order_col`` then ``tiebreak``.
 
-    ``order_col`` must not be NaN; +/-Infinity sort last / first. When the
-    caller knows the largest group has at most ``SINGLE_TASK_ROWS`` rows
-    (``group_rows``), a plain window orders each group in one task.
+    ``order_col`` must not be NaN; +/-Infinity sort last / first.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
-    if group_rows is not None and group_rows <= SINGLE_TASK_ROWS:
-        w_all = (
-            Window.partitionBy(*group_cols)
-            .orderBy(F.col(order_col), *[F.col(c) for c in tiebreak])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return df.withColumn(out_col, F.sum(weight if weight is not None else F.lit(1)).over(w_all))
     n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     w = weight if weight is not None else F.lit(1)
     keyed = df.withColumn("_rk", F.col(order_col).cast("double")).withColumn("_rw", w.cast("bigint") if weight is None else w)
-    splits = _ranges(keyed, "_rk", n_buckets)
+    splits = value_ranges(keyed, "_rk", n_buckets)
     bucketed = Bucketizer(splits=splits, inputCol="_rk", outputCol="_rb", handleInvalid="keep").transform(keyed)
 
     local_w = (
@@ -92,5 +74,5 @@ def dense_rank_by_count(
     ``df`` has one row per value.
     """
     neg = df.withColumn("_neg", -F.col(count_col))
-    ranked = running_totals(neg, "_neg", None, (), out_col, tiebreak=(value_col,), group_rows=largest_group(df))
+    ranked = running_totals(neg, "_neg", None, (), out_col, tiebreak=(value_col,))
     return ranked.drop("_neg").withColumn(out_col, F.col(out_col).cast("int"))

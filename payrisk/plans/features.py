@@ -106,9 +106,13 @@ def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train transactions with declared types and strict UTC instants.
 
-    The same strict rule loads the users and the test tables (see ``load_side``).
+    All four raw tables are loaded by the same rule: a missing column or an
+    unreadable time in any of them fails the job and names the column.
     """
-    return train_side(spark, data_dir).transactions
+    train, test = (load_side(spark, data_dir, side) for side in ("train", "test"))
+    for table, column in ((train.users, "timestamp_reg"), (test.users, "timestamp_reg"), (test.transactions, "timestamp_tr")):
+        table.agg(F.max(column)).first()  # reads every time of the table, and no other column
+    return train.transactions
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,10 +72,10 @@ def _fit_all(spark: SparkSession, data_dir: str, numeric: list[str], categorical
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric payment columns with nulls and NaN as the column's median; other values stay, infinities too."""
     pay, prep = _fit_all(spark, data_dir, NUMERIC, [])
-    from payrisk.operators.preprocessing import numeric_fill
-
-    return pay.select("transaction_id", *[numeric_fill(c, prep.medians[c]).alias(c) for c in NUMERIC])
+    filled = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(prep.medians[c])).cast("double").alias(c) for c in NUMERIC]
+    return pay.select("transaction_id", *filled)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,18 +32,21 @@ def _train_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_users(spark, table_path(data_dir, "train_users"))
 
 
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table with all its columns, in stored order and with stored types."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the raw train users and transactions."""
-    users = tables.read_users(spark, table_path(data_dir, "train_users"))
-    tx = tables.read_transactions(spark, table_path(data_dir, "train_transactions"))
-    return profiling.table_profile(users, "train_users").unionByName(profiling.table_profile(tx, "train_transactions"))
+    users, tx = (profiling.table_profile(_as_stored(spark, data_dir, t), t) for t in ("train_users", "train_transactions"))
+    return users.unionByName(tx)
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the raw train tables with nulls or NaN, and how many."""
-    users = tables.read_users(spark, table_path(data_dir, "train_users"))
-    tx = tables.read_transactions(spark, table_path(data_dir, "train_transactions"))
-    return profiling.missing_values(users, "train_users").unionByName(profiling.missing_values(tx, "train_transactions"))
+    users, tx = (profiling.missing_values(_as_stored(spark, data_dir, t), t) for t in ("train_users", "train_transactions"))
+    return users.unionByName(tx)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ same model instead of refitting it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -21,13 +22,15 @@ from payrisk.operators.encoding import apply_target_encoding, fit_target_encodin
 from payrisk.operators.metrics import classification_report, roc_auc, roc_curve
 from payrisk.operators.models import decisions, fit_boosted_trees, fraud_scores
 from payrisk.operators.preprocessing import Preprocessor, balanced_weights as add_weights, fit_preprocessor
-from payrisk.operators.ranking import largest_group, running_totals
+from payrisk.operators.ranking import running_totals
 from payrisk.operators.split import stratified_split as split_rows
 from payrisk.plans import features as feature_jobs
 from payrisk.session import input_signature, job_folder, path_exists, written
 from payrisk.sources import sinks, tables
 from payrisk.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 PREDICTORS = [*feat.SIGNAL_COLUMNS, "traffic_type_enc"]
 LABEL = "is_fraud"
 
@@ -85,9 +88,14 @@ def fit_user_model(spark: SparkSession, data_dir: str, rounds: int = 100, seed:
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on 80% of labelled train users; ROC area on the 20% holdout."""
+    """Train on 80% of labelled train users; ROC area on the 20% holdout.
+
+    Logs the holdout's precision, recall, F1 and support per class as well.
+    """
     require_label(tables.read_users(spark, table_path(data_dir, "train_users")), LABEL)
     m = fit_user_model(spark, data_dir)
+    for r in holdout_report(spark, data_dir).collect():  # five rows
+        log.info("holdout %s: precision %s, recall %s, f1 %s, support %s", *r)
     auc = roc_auc(m.holdout, "fraud_score", LABEL)
     return auc.select(
         F.lit(m.train_users).cast("bigint").alias("train_users"),
@@ -156,18 +164,18 @@ def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     f = feature_jobs.user_features(spark, data_dir).where(F.col(LABEL).isNotNull())
     arr = F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("v")) for s in feat.SIGNAL_COLUMNS])
     long = f.select(LABEL, F.explode(arr).alias("_e")).select("_e.signal", "_e.v", LABEL)
-    # One row per (signal, distinct value): written once so that sizing the
-    # largest signal and ordering the values do not both recompute the signals.
+    # One row per (signal, distinct value): written once so that the cut
+    # points and the ordering do not both recompute the signals.
     tab = written(long.groupBy("signal", "v").agg(
         F.count_if(F.col(LABEL) == 1).alias("_pos"), F.count_if(F.col(LABEL) == 0).alias("_neg")
     ))
-    ranked = running_totals(tab, "v", F.col("_neg"), ["signal"], "_cumneg", group_rows=largest_group(tab, ["signal"]))
+    ranked = running_totals(tab, "v", F.col("_neg"), ["signal"], "_cumneg")
     below = F.col("_cumneg") - F.col("_neg")
     agg = ranked.groupBy("signal").agg(
         F.sum("_pos").alias("p"), F.sum("_neg").alias("n"),
         F.sum(F.col("_pos").cast("double") * (below.cast("double") + 0.5 * F.col("_neg").cast("double"))).alias("u"),
     )
-    auc = agg.select("signal", F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("u") / (F.col("p") * F.col("n"))).alias("auc"))
+    auc = agg.select("signal", F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("u") / (F.col("p").cast("double") * F.col("n"))).alias("auc"))
     names = spark.createDataFrame([(s,) for s in feat.SIGNAL_COLUMNS], "signal string")
     return names.join(auc, "signal", "left")
 

@@ -3,9 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.operators.models import fit_boosted_trees, fit_logistic, fraud_scores
+from payrisk.operators.preprocessing import fit_preprocessor
 from payrisk.plans import payments, user_model
 
 
+def test_models_depend_on_the_rows_and_not_on_their_places(spark):
+    columns = [(F.rand(i) * 10).alias(f"x{i}") for i in range(3)]
+    rows = spark.range(0, 3000, 1, 2).select("id", *columns).withColumn("is_fraud", (F.col("x0") + F.rand(9) * 4 > 9).cast("int"))
+    rows = spark.createDataFrame(rows.toPandas())
+    prep = fit_preprocessor(rows, ["x0", "x1", "x2"], [])
+    for fit in (lambda df: fit_boosted_trees(df, prep, rounds=4), lambda df: fit_logistic(df, prep, max_iter=20)):
+        first, second = (
+            {r.id: r.fraud_score for r in fraud_scores(fit(df), rows, prep, ["id"]).collect()}
+            for df in (rows, rows.repartition(7, F.rand(3)))
+        )
+        assert first == pytest.approx(second, abs=1e-12)
+
+
 def test_user_model_laws(spark, sf_small):
     ev = user_model.train_and_evaluate(spark, sf_small).first()
     assert ev.holdout_users == -(-(ev.train_users + ev.holdout_users) // 5)

@@ -43,10 +43,28 @@ def test_exact_quantiles_match_numpy(spark):
     rnd = random.Random(5)
     vals = [float(rnd.choice([0, 1, 1, 2, 3, 5, 8, 100])) + (rnd.random() if rnd.random() < 0.5 else 0) for _ in range(501)]
     df = spark.createDataFrame([(x,) for x in vals], "v double")
-    for limit in (None, 0):  # in one buffer, and by distributed ranks
-        q = exact_quantiles(df, "v", {"q1": 0.25, "median": 0.5, "q95": 0.95}, in_memory_distinct=limit).first()
-        for name, p in (("q1", 0.25), ("median", 0.5), ("q95", 0.95)):
-            assert q[name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+    q = exact_quantiles(df, "v", {"q1": 0.25, "median": 0.5, "q95": 0.95}).first()
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q95", 0.95)):
+        assert q[name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+
+
+@pytest.mark.parametrize("partitions", ["1", "8"])
+def test_order_without_finite_cut_points(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for vals in ([7.0], [3.0, 3.0], [math.inf, -math.inf], [math.inf], [1.0, 2.0, math.inf]):
+            df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(vals)], "v double, is_fraud int")
+            q = exact_quantiles(df, "v", {"low": 0.0, "high": 1.0}).first()
+            assert (q._n, q.low, q.high) == (len(vals), min(vals), max(vals))
+            assert roc_auc(df, "v").first().positives == len(vals) // 2
+        none = spark.createDataFrame([(None, 1), (None, 0)], "v double, is_fraud int")
+        assert exact_quantiles(none.where("v IS NOT NULL"), "v", {"low": 0.0}).count() == 0
+        for area in (roc_auc, approx_roc_auc):
+            assert tuple(area(none, "v").first()) == (0, 0, None)
+        assert tuple(cmp.tx_count_p95(none.withColumnRenamed("v", "tx_count").where("tx_count > 0")).first()) == (None, None)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_box_summary_whiskers_and_outliers(spark):
@@ -105,15 +123,6 @@ def test_quotas_and_split_properties(spark):
     a = stratified_split(df, "is_fraud", "id_user").collect()
     b = stratified_split(df.repartition(7, F.rand(3)), "is_fraud", "id_user").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    import payrisk.operators.ranking as ranking
-
-    old = ranking.SINGLE_TASK_ROWS
-    ranking.SINGLE_TASK_ROWS = 0  # the distributed path must give the same split
-    try:
-        c = stratified_split(df, "is_fraud", "id_user").collect()
-    finally:
-        ranking.SINGLE_TASK_ROWS = old
-    assert sorted(map(tuple, a)) == sorted(map(tuple, c))
     hold = [r for r in a if r.split == "holdout"]
     assert len(a) == 1000 and len(hold) == 200
     assert sum(r.is_fraud for r in hold) == holdout_quotas({0: 888, 1: 112})[1]
