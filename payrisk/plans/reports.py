@@ -182,8 +182,13 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Sections: class_balance (users and pct per class), traffic_mix (share per
     channel), transaction_type_mix (share per type), tx_count (mean, quartiles
     and whiskers of transactions per user), first_tx_delay (median and
-    quartiles), amount (quartiles), the eight per-class signal values, and
-    signal_correlation (r per flag pair, is_fraud null). The per-user signal
+    quartiles), amount (quartiles), unique_cards_mix (share per number of
+    cards), success_rate_density (x and density per grid point) and the eight
+    per-class signal values. Not by class, is_fraud null: table_profile (rows
+    and non-null values per column), missing_values, channel_fraud_rate,
+    top_users (how many of the most active are fraudulent), signal_correlation
+    (r per flag pair), signal_redundancy (mean absolute r) and, last,
+    signal_summary (both classes' value of each signal). The per-user signal
     table is computed once and shared by every section, and the labelled
     transactions are joined once, into counts per (class, payment type,
     amount) that the payment-type and amount sections share.
@@ -200,14 +205,18 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         item = F.col(item_col).cast("string") if item_col else F.lit(None).cast("string")
         return df.select(
             F.lit(section).alias("section"),
-            F.col("is_fraud").cast("int").alias("is_fraud"),
+            (F.col("is_fraud") if "is_fraud" in df.columns else F.lit(None)).cast("int").alias("is_fraud"),
             F.explode(F.array(*[
                 F.struct(F.concat_ws(":", item, F.lit(v)).alias("item"), F.col(v).cast("double").alias("value"))
                 for v in value_cols
             ])).alias("_e"),
         ).select("section", "is_fraud", "_e.item", "_e.value")
 
+    by_column = lambda df: df.withColumn("column", F.concat_ws(".", "table_name", "column_name"))
+    correlation = cmp.signal_correlation(cmp.signal_table(signals))
     parts = [
+        long(by_column(table_profile(spark, data_dir)), "table_profile", "column", ["rows", "non_null"]),
+        long(by_column(missing_values(spark, data_dir)), "missing_values", "column", ["missing"]),
         long(cmp.class_balance(users), "class_balance", None, ["users", "pct"]),
         long(cmp.traffic_mix(users), "traffic_mix", "traffic_type", ["share"]),
         long(cmp.transaction_type_mix(ltx, rows="rows"), "transaction_type_mix", "transaction_type", ["share"]),
@@ -215,10 +224,16 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         long(cmp.first_tx_delay_summary(signals), "first_tx_delay", None, ["users", "median", "q1", "q3"]),
         long(cmp.amount_box(ltx, rows="rows"), "amount", None, ["n", "q1", "median", "q3"]),
         cmp.class_values(signals).select(F.lit("signals").alias("section"), "is_fraud", F.col("signal").alias("item"), "value"),
-        cmp.signal_correlation(cmp.signal_table(signals)).select(
+        long(cmp.unique_cards_mix(signals), "unique_cards_mix", "cards", ["share"]),
+        long(cmp.success_rate_density(signals), "success_rate_density", "point", ["x", "density"]),
+        long(cmp.channel_fraud_rate(users), "channel_fraud_rate", "traffic_type", ["users", "fraud_pct"]),
+        long(cmp.fraud_in_top_users(cmp.top_active_users(signals)), "top_users", None, ["top_users", "fraud_users"]),
+        correlation.select(
             F.lit("signal_correlation").alias("section"), F.lit(None).cast("int").alias("is_fraud"),
             F.concat_ws(":", "a", "b").alias("item"), F.col("r").alias("value"),
         ),
+        long(cmp.signal_redundancy(correlation), "signal_redundancy", None, ["mean_abs_r"]),
+        long(cmp.signal_summary(signals), "signal_summary", "signal", ["fraud_value", "legit_value"]),
     ]
     out = parts[0]
     for p in parts[1:]:

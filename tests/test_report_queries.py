@@ -65,3 +65,13 @@ def test_exploration_sections_equal_their_reports(spark, sf_small):
     for r in jobs.amount_box(spark, sf_small).collect():
         for c in ("n", "q1", "median", "q3"):
             assert amount[(r.is_fraud, c)] == pytest.approx(float(r[c]))
+    plain = {(r.section, r.item): r.value for r in rep.where("is_fraud IS NULL").collect()}
+    for r in jobs.table_profile(spark, sf_small).collect():
+        assert plain["table_profile", f"{r.table_name}.{r.column_name}:non_null"] == r.non_null
+    for r in jobs.channel_fraud_rate(spark, sf_small).collect():
+        assert plain["channel_fraud_rate", f"{r.traffic_type}:fraud_pct"] == pytest.approx(r.fraud_pct)
+    for r in jobs.signal_summary(spark, sf_small).collect():
+        assert plain["signal_summary", f"{r.signal}:fraud_value"] == pytest.approx(r.fraud_value)
+    assert plain["signal_redundancy", "mean_abs_r"] == pytest.approx(jobs.signal_redundancy(spark, sf_small).first().mean_abs_r)
+    top = jobs.fraud_in_top_users(spark, sf_small).first()
+    assert (plain["top_users", "top_users"], plain["top_users", "fraud_users"]) == (top.top_users, top.fraud_users)
