@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,18 @@ BROADCAST_IDS = 2_000_000
 _KEYS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64))[:, None]
 
 
+def _trees(alike: float) -> int:
+    """Trees in which a pair ``alike`` enough, and not ruled out by ``DOUBT``, meets after the first depth but for a chance of ``MISSES``.
+
+    All trees choose among the same tokens, so the chance is taken over the
+    number of tokens that the pair has in common.
+    """
+    depth = DEPTHS[0]
+    common = range(max(depth, math.ceil(DOUBT * alike * TOKENS)), TOKENS + 1)
+    odds = [(math.comb(TOKENS, n) * alike**n * (1 - alike) ** (TOKENS - n), 1 - math.comb(n, depth) / math.comb(TOKENS, depth)) for n in common]
+    return next(trees for trees in count(1) if sum(p * apart**trees for p, apart in odds) <= MISSES)
+
+
 def _minwise(shingles: np.ndarray) -> np.ndarray:
     """The least of the shingles under each of ``TOKENS`` orders, as 32-bit numbers."""
     step = max(1, 1_000_000 // len(shingles))
@@ -169,18 +182,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     documents by their minwise tokens, chosen in an order of the tree's own.
     In every node all members are compared with the least; where more than
     one component is left, all pairs between components are, unless they are
-    too many: then the node branches further. Members of nodes that are still
-    too large at the last depth are compared if they share a rare enough
-    shingle. The number of trees follows from ``MISSES``. Links count only if
-    the whole sets confirm them.
+    too many: then the node branches further, which finds most of its links
+    but not all. Members of nodes too large at the first depth are therefore
+    also compared wherever they share a rare enough shingle and no links join
+    them yet. The number of trees follows from ``MISSES``. Links count only
+    if the whole sets confirm them.
 
     One row per row of ``docs``; rows that repeat an id belong together if
     their texts do. Null, empty and blank texts have no shingles and link with
     nothing. Other columns are ignored.
     """
     alike = percent / 100
-    chance = alike ** DEPTHS[0]
-    trees = math.ceil(math.log(MISSES) / math.log(1 - chance)) if chance < 1 else 1
+    trees = _trees(alike)
     rows = written(_sketches(docs, words))
     key = ["digest", "digest2", "n_shingles"]
     sketches = written(
@@ -199,7 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = written(members(sketches, DEPTHS[0]))
     stars = nodes.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(_possible(stars, sketches, percent), texts, words, percent)
-    checked = stars
+    checked, crowded = stars, None
 
     for deeper in [*DEPTHS[1:], None]:
         component = connected_components(links)
@@ -220,17 +233,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = others.join(now.select("node", *side("y")), "node").where(apart & sized & close).select(
             F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
         ).distinct()
-        large = written(open_nodes.where(F.col("each") > COMPARISONS).select("id", "component").distinct())
-        none_large = large.isEmpty()
-        if deeper is None and not none_large:
-            pairs = pairs.unionByName(_sharing_rare(large, texts, words, percent)).distinct()
+        large = written(open_nodes.where(F.col("each") > COMPARISONS).select("id").distinct())
+        crowded = large if crowded is None else crowded
         pairs = written(pairs.join(checked, ["a", "b"], "left_anti"))
         checked = checked.unionByName(pairs)
         links = written(links.unionByName(_confirmed(_possible(pairs, sketches, percent), texts, words, percent)))
-        if deeper is None or none_large:
+        if deeper is None or large.isEmpty():
             break
         nodes = written(members(sketches.join(large, "id", "left_semi"), deeper))
 
+    if not crowded.isEmpty():
+        members = written(crowded.join(connected_components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+        pairs = written(_sharing_rare(members, texts, words, percent).join(checked, ["a", "b"], "left_anti"))
+        links = written(links.unionByName(_confirmed(_possible(pairs, sketches, percent), texts, words, percent)))
+
     component = connected_components(links).withColumnRenamed("id", "of")
     groups = sketches.select(*key, "id").join(component, F.col("id") == F.col("of"), "left").select(
         *key, F.coalesce("component", "id").alias("component_id")

@@ -66,6 +66,22 @@ def test_large_nodes_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
 
 
+def test_links_within_common_boilerplate_are_found(spark):
+    # Sets are 0.71 alike through their common text; each pair shares a little more and is just over the limit.
+    rnd, docs = random.Random(8), []
+    common = [f"c{i}" for i in range(400)]
+    for pair in range(200):
+        shared = [f"p{pair}.{i}" for i in range(28)]
+        docs += [" ".join(common + shared + [f"o{pair}.{side}.{i}" for i in range(52)]) for side in range(2)]
+    rnd.shuffle(docs)
+    docs = list(enumerate(docs))
+    partner = {}
+    for i, text in docs:
+        partner.setdefault(text.split()[400], []).append(i)
+    rows = near_duplicates(spark.createDataFrame([(i, t, "x", 1) for i, t in docs], SCHEMA), 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: min(pair) for pair in partner.values() for i in pair}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (8, 7)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
