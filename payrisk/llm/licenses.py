@@ -7,11 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.text import ascii_lower, words
+from payrisk.llm.text import ascii_lower, let, words
 from payrisk.session import written
 
+#: What files state that keep all rights; any licence stated beside it holds instead.
+RESERVED = "All-Rights-Reserved"
 #: Usual notices by licence. A bounded table: it is broadcast.
 TEMPLATES: dict[str, tuple[str, ...]] = {
+    RESERVED: ("All rights reserved.",),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "you may not use this file except in compliance with the License. http://www.apache.org/licenses/LICENSE-2.0"),
     "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -24,7 +27,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
 #: Lines that may state a licence.
-NOTICE = r"(?i)licen[cs]e|spdx|redistribut|permission is hereby|free software"
+NOTICE = r"(?i)licen[cs]e|spdx|redistribut|permission is hereby|free software|rights\s+reserved"
 #: Names of files whose licence holds for their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 #: Cosine from which a notice counts as a template's.
@@ -69,6 +72,20 @@ def match_notices(notices: DataFrame, templates: Mapping[str, tuple[str, ...]] =
     return distinct.join(best, "id").select("notice", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
 
 
+def _passages(line: Column, lengths: list[int]) -> Column:
+    """``line`` and its overlapping runs of so many words that may state a licence."""
+
+    def runs(parts: Column) -> Column:
+        def of(n: int) -> Column:
+            step = max(1, n // 4)
+            starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - n + step, F.lit(1)), F.lit(step))
+            return F.transform(starts, lambda i: F.array_join(F.slice(parts, i, F.lit(n)), " "))
+
+        return F.filter(F.flatten(F.array(*map(of, lengths))), lambda run: run.rlike(NOTICE))
+
+    return F.concat(F.array(line), let(F.split(F.trim(line), r"\s+"), runs))
+
+
 def _directory(path: Column) -> Column:
     """``path`` without its last part; empty at the top."""
     return F.regexp_replace(path, r"(^|/)[^/]*$", "")
@@ -79,8 +96,9 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = T
 
     ``files`` has ``path``, parts separated by ``/``, and ``text``. A file's
     licence is that of its notice most like a template; every line of the
-    whole text that speaks of licences is a notice, and equal notices are
-    matched once. A file without one takes the licence of the nearest
+    whole text that speaks of licences is a notice, and so is every run of
+    words in it as long as a template. Equal notices are matched once. That
+    all rights are reserved counts only where no licence is stated. A file without one takes the licence of the nearest
     directory above it that holds a licence file, and ``inherited_from`` names
     that directory (empty for the top); without any, its licence is null.
 
@@ -90,7 +108,9 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = T
     columns are ignored.
     """
     files = files.select("path", "text").withColumn("directory", _directory(F.col("path")))
-    lines = F.array_distinct(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(NOTICE)))
+    lengths = sorted({len(t.split()) for texts in templates.values() for t in texts})
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(NOTICE))
+    lines = F.array_distinct(F.flatten(F.transform(lines, lambda line: _passages(line, lengths))))
     # A file is known by its path and the notices that it holds; few files hold any.
     rows = written(files.select("path", "directory", lines.alias("notices")))
     stated = rows.where(F.size("notices") > 0).select("path", "directory", "notices").distinct()
@@ -98,12 +118,12 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = T
     matched = match_notices(each.select("notice"), templates, similar)
     own = written(
         each.join(matched, "notice").groupBy("path", "directory", "notices")
-        .agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
+        .agg(F.min(F.struct((F.col("license") == RESERVED).alias("reserved"), (-F.col("cosine")).alias("c"), "license")).alias("best"))
         .select("path", "directory", "notices", F.col("best.license").alias("own"), (-F.col("best.c")).alias("cosine"))
     )
     licensed = (
         own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)).groupBy("directory")
-        .agg(F.min(F.struct((-F.col("cosine")).alias("c"), F.col("own").alias("license"))).alias("best"))
+        .agg(F.min(F.struct((F.col("own") == RESERVED).alias("reserved"), (-F.col("cosine")).alias("c"), F.col("own").alias("license"))).alias("best"))
         .select(F.col("directory").alias("above"), F.col("best.license").alias("license"))
     )
     # Directories, not files, are joined to all that is above them.

@@ -23,6 +23,19 @@ def test_own_and_inherited_licences(spark):
     assert got == sorted((str(p), str(lic), str(src)) for p, _, lic, src in FILES)
 
 
+def test_reserved_rights_are_not_overruled_from_above(spark):
+    rows = [("LICENSE", MIT), ("a.c", "Copyright 2020 Some Company. All rights reserved."), ("b.c", f"All rights reserved.\n{GPL}"), ("c.c", "")]
+    got = {r.path: (r.license, r.inherited_from) for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"LICENSE": ("MIT", None), "a.c": ("All-Rights-Reserved", None), "b.c": ("GPL-3.0", None), "c.c": ("MIT", "")}
+
+
+def test_notice_among_other_words_of_its_line(spark):
+    around = " ".join(f"word{i}" for i in range(300))
+    rows = [("a.js", f"{around} {MIT} {around}"), ("b.js", f"{around} {GPL}"), ("c.js", f"{MIT} {around}")]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"a.js": "MIT", "b.js": "GPL-3.0", "c.js": "MIT"}
+
+
 def test_no_licence_anywhere_and_empty_table(spark):
     df = spark.createDataFrame([("a/b", "text")], "path string, text string")
     assert scan_licenses(df).first().license is None
