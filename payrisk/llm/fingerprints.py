@@ -13,11 +13,17 @@ CELLS, LARGER = 24, (96, 384, 1536)
 FORETELL = 16
 #: Cells that a digest is entered in, one in each third of the table.
 HASHES = 3
+#: A paragraph: a line, or a piece of a long one. A piece of 48 characters or
+#: more ends with a sentence or after one of some pairs of characters, so that
+#: pieces away from an edit stay as they are; the pairs occur in strings
+#: without spaces too.
+PARAGRAPH = r"[^\n]{48,}?(?:[.!?;\u3002\uff01\uff1f\uff1b\uff0c\u3001]|[dgk048BFJNRVZ][\x20aceiou159DHLPTX])|[^\n]+"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Sorted distinct digests of the paragraphs, the lines with more than white space, of ``text``."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    """Sorted distinct digests of the paragraphs of ``text`` that have more than white space."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    lines = F.filter(found, lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return F.sort_array(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))))
 
 

@@ -24,5 +24,15 @@ def test_likeness_is_that_of_the_paragraph_sets(spark):
         assert lines(r.old) == lines(r.new) or r.old_fingerprint != r.new_fingerprint
 
 
+def test_an_edit_leaves_the_rest_of_a_long_line_alike(spark):
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choices("etaoinshrdlucmg", k=rnd.randint(2, 8)))
+    texts = [" ".join(word() for _ in range(400)), "".join(rnd.choices("0123456789abcdef", k=3000))]
+    rows = [(t, t[: len(t) // 2] + t[: len(t) // 2][::-1], "new " + t) for t in texts]
+    for r in compare_versions(spark.createDataFrame(rows, "old string, half string, moved string"), "old", "half", "moved").collect():
+        assert 0.2 < r.half_likeness < 0.5
+        assert 0.6 < r.moved_likeness < 1
+
+
 def test_empty_table(spark):
     assert compare_versions(spark.createDataFrame([], "old string, new string"), "old", "new").count() == 0
