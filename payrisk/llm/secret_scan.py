@@ -34,8 +34,14 @@ class CharClass:
     bits: float
 
 
+#: Of random windows of 20 characters about one in a hundred has fewer bits than
+#: its class asks for. Only the last class asks for more: with its signs, paths
+#: and joined names come close to random strings.
 CLASSES = (
     CharClass("0123456789ABCDEFabcdef", 3.2),
+    CharClass("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.3),
+    CharClass("abcdefghijklmnopqrstuvwxyz0123456789", 3.3),
+    CharClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 3.6),
     CharClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.9),
 )
 
