@@ -14,6 +14,8 @@ from payrisk.llm.packing import pack
 from payrisk.llm.quality import judge_quality
 from payrisk.llm.repeated_text import remove_repeated
 from payrisk.llm.secret_scan import scan_secrets
+from payrisk.llm.token_alignment import align_tokenizers
+from payrisk.llm.word_bpe import decode_ids, encode_texts
 from payrisk.sources.tables import table_path
 
 
@@ -40,8 +42,33 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack(documents(spark, data_dir), tokenizer_file(tokenizer_dir))
 
 
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default the environment
+    variable TOKENIZER_DIR names it.
+    """
+    tokenizer = tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
+    rows = decode_ids(encode_texts(documents(spark, data_dir), tokenizer), tokenizer)
+    return rows.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over every document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``;
+    by default the environment variable TOKENIZER_DIR names it.
+    """
+    files = tokenizer_file(tokenizer_dir), tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align_tokenizers(documents(spark, data_dir), *files).withColumn("groups_sha256", digest).drop("groups")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
