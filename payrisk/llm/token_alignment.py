@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import json
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,8 +21,13 @@ from payrisk.session import written
 DISTINCT, IN_BLOCK = 300_000, 4_000_000
 #: Windows in a row of a block's list.
 LISTED = 20_000
+#: Characters of the words whose ids a worker remembers, about.
+REMEMBERED = 4_000_000
 #: What the second vocabulary writes for a space.
 SPACE = "▁"
+LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+OTHER_SPACE = re.compile(r"\s\s|^\s|\s$")
+NONE = np.zeros(0, "=u4")
 
 
 class Vocabulary:
@@ -32,49 +38,78 @@ class Vocabulary:
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def __getstate__(self) -> list[bytes]:
-        return self.tokens.tolist()
 
-    def __setstate__(self, tokens: list[bytes]) -> None:
-        self.__init__(tokens)
+class PlainWords(WordIds):
+    """The byte-level vocabulary, no string standing for a special token."""
 
+    def ids(self, word: str) -> list[int]:
+        return self._fast.encode_ordinary(word)
 
-class PlainWordIds(WordIds):
-    """Byte-level ids of text in which no string stands for a special token."""
+    def tokens(self) -> list[bytes]:
+        return [self._fast.decode_single_token_bytes(i) for i in range(self._fast.n_vocab)]
 
-    def __init__(self, path: str) -> None:
-        super().__init__(path)
-        self._special = []
 
-    def token_bytes(self, token: int) -> bytes:
-        return self._fast.decode_single_token_bytes(token)
+class BothIds(dict):
+    """Ids of text by both tokenizers, as 32-bit numbers, by word without the space before it.
+
+    No token of either vocabulary crosses a single space between other
+    characters, so the ids of a text are those of its words in turn. No string
+    stands for a special token.
+    """
+
+    def __init__(self, byte_file: str, piece_file: str) -> None:
+        import sentencepiece
+
+        super().__init__()
+        self._held = 0
+        self._words = PlainWords(byte_file)
+        self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.first = Vocabulary(self._words.tokens())
+        self.second = Vocabulary([
+            bytes([int(p[1:-1], 16)]) if self._pieces.is_byte(i) else b"" if self._pieces.is_control(i) else p.replace(SPACE, " ").encode()
+            for i, p in enumerate(map(self._pieces.id_to_piece, range(self._pieces.get_piece_size())))
+        ])
+
+        #: Of ids in the lists of windows.
+        self.listed_type = "=u2" if max(len(self.first.sizes), len(self.second.sizes)) <= 1 << 16 else "=u4"
+
+    def listed(self, ids: bytes) -> np.ndarray:
+        return np.frombuffer(ids, self.listed_type).astype(np.int64)
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the text with a space before it; none if either side's tokens do not write it back."""
+        words = LONE_SPACE.split(" " + text) if OTHER_SPACE.search(text) else text.split(" ")
+        if words[0].startswith(" "):
+            words[0] = words[0][1:]
+        if self._held > REMEMBERED:
+            self.clear()
+            self._held = 0
+        new = [w for w in set(words) if w not in self]
+        self._held += sum(map(len, new))
+        # The pieces' tokenizer adds the leading space itself.
+        for word, pieces in zip(new, self._pieces.encode(new, num_threads=1)):
+            self[word] = array("I", self._words.ids(" " + word)).tobytes(), array("I", pieces).tobytes()
+        a, b = (np.frombuffer(b"".join(ids), "=u4") for ids in zip(*[self[w] for w in words]))
+        whole = (" " + text).encode()
+        if b"".join(self.first.tokens[a]) != whole or b"".join(self.second.tokens[b]) != whole:
+            return a[:0], b[:0]
+        return a, b
 
 
 @lru_cache(maxsize=2)
-def tokenizers(byte_file: str, piece_file: str) -> tuple[PlainWordIds, Vocabulary, object, Vocabulary]:
-    """Both tokenizers and their tokens' bytes, read once by every worker."""
-    import sentencepiece
-
-    words = PlainWordIds(byte_file)
-    with open(byte_file, encoding="utf-8") as f:
-        spec = json.load(f)
-    size = 1 + max(*spec["model"]["vocab"].values(), *[t["id"] for t in spec["added_tokens"]])
-    special = {t["id"] for t in spec["added_tokens"]}
-    first = Vocabulary([b"" if i in special else words.token_bytes(i) for i in range(size)])
-    pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-    second = Vocabulary([
-        bytes([int(p[1:-1], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) else p.replace(SPACE, " ").encode()
-        for i, p in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
-    ])
-    return words, first, pieces, second
+def both_ids(byte_file: str, piece_file: str) -> BothIds:
+    """Both tokenizers, read once by every worker."""
+    return BothIds(byte_file, piece_file)
 
 
 def windows(a: np.ndarray, b: np.ndarray, first: Vocabulary, second: Vocabulary) -> list[tuple[bytes, bytes]]:
     """Ids of each window of a text, which begins where tokens of both sides begin with a space at the same byte."""
     starts_a, starts_b = first.sizes[a].cumsum() - first.sizes[a], second.sizes[b].cumsum() - second.sizes[b]
     marked_a, marked_b = first.spaced[a].nonzero()[0], second.spaced[b].nonzero()[0]
-    _, at_a, at_b = np.intersect1d(starts_a[marked_a], starts_b[marked_b], assume_unique=True, return_indices=True)
-    cuts_a, cuts_b = (4 * marked_a[at_a]).tolist(), (4 * marked_b[at_b]).tolist()
+    starts_a, starts_b = starts_a[marked_a], np.append(starts_b[marked_b], -1)
+    at_b = np.searchsorted(starts_b[:-1], starts_a)
+    shared = starts_b[at_b] == starts_a
+    cuts_a, cuts_b = (4 * marked_a[shared]).tolist(), (4 * marked_b[at_b[shared]]).tolist()
     if not cuts_a or cuts_a[0] or cuts_b[0]:
         cuts_a, cuts_b = [0, *cuts_a], [0, *cuts_b]
     bytes_a, bytes_b = a.tobytes(), b.tobytes()
@@ -88,30 +123,25 @@ def _blocks(first_file: str, second_file: str, distinct: int):
     """Documents as numbers of windows, in blocks that each list their distinct windows."""
 
     def rows(values: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(values, columns=["block", "doc_id", "windows", "at", "a", "b", "times"], dtype=object)
+        return pd.DataFrame(values, columns=["block", "doc_id", "windows", "at", "a", "b", "n_a", "n_b", "times"], dtype=object)
 
     def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, first, pieces, second = tokenizers(first_file, second_file)
+        both = both_ids(first_file, second_file)
         block, known, docs, total = TaskContext.get().partitionId() << 32, {}, [], 0
 
         def close() -> Iterator[pd.DataFrame]:
             if docs:
-                yield rows([(block, doc_id, numbers, None, None, None, None) for doc_id, numbers in docs])
+                yield rows([(block, doc_id, numbers, *[None] * 6) for doc_id, numbers in docs])
                 times = np.bincount(np.concatenate([numbers for _, numbers in docs]), minlength=len(known))
                 keys = list(known)
                 for i in range(0, len(keys), LISTED):
-                    a, b = map(list, zip(*keys[i : i + LISTED]))
-                    yield rows([(block, None, None, i, a, b, times[i : i + LISTED])])
+                    (a, n_a), (b, n_b) = map(_flat, zip(*keys[i : i + LISTED]))
+                    yield rows([(block, None, None, i, a.astype(both.listed_type).tobytes(), b.astype(both.listed_type).tobytes(), n_a, n_b, times[i : i + LISTED])])
 
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                found: list[tuple[bytes, bytes]] = []
-                if text:
-                    a = np.frombuffer(words.encode(" " + text), "<u4")
-                    b = np.array(pieces.encode(text, num_threads=1), "<u4")
-                    spaced = (" " + text).encode()
-                    if b"".join(first.tokens[a]) == spaced and b"".join(second.tokens[b]) == spaced:
-                        found = windows(a, b, first, second)
+                a, b = both.encode(text) if text else (NONE, NONE)
+                found = windows(a, b, both.first, both.second) if len(a) else []
                 if docs and (len(known) > distinct or total + len(found) > IN_BLOCK):
                     yield from close()
                     block, known, docs, total = block + 1, {}, [], 0
@@ -138,7 +168,7 @@ def meetings(a: np.ndarray, b: np.ndarray, first: Vocabulary, second: Vocabulary
 
 def _flat(values) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a list of windows in a row, and how many each has."""
-    return np.frombuffer(b"".join(values), "<u4"), np.array([len(v) // 4 for v in values], np.int64)
+    return np.frombuffer(b"".join(values), "=u4"), np.array([len(v) // 4 for v in values], np.int32)
 
 
 def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct: int = DISTINCT) -> DataFrame:
@@ -167,20 +197,20 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct:
     # As text, ids stay exact in pandas beside nulls.
     numbered = written(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         _blocks(byte_file, piece_file, distinct),
-        "block long, doc_id string, windows array<int>, at long, a array<binary>, b array<binary>, times array<long>",
+        "block long, doc_id string, windows array<int>, at long, a binary, b binary, n_a array<int>, n_b array<int>, times array<long>",
     ))
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        _, first, _, second = tokenizers(byte_file, piece_file)
+        both = both_ids(byte_file, piece_file)
         for frame in frames:
-            for block, a, b, times in zip(frame["block"], frame["a"], frame["b"], frame["times"]):
-                (a, sizes), (b, _) = _flat(a), _flat(b)
-                at_a, at_b, _ = meetings(a, b, first, second)
-                ids, place = np.unique(a[at_a].astype(np.int64) << 32 | b[at_b], return_inverse=True)
+            for block, a, b, sizes, times in zip(*[frame[c] for c in ("block", "a", "b", "n_a", "times")]):
+                a, b = both.listed(a), both.listed(b)
+                at_a, at_b, _ = meetings(a, b, both.first, both.second)
+                ids, place = np.unique(a[at_a] << 32 | b[at_b], return_inverse=True)
                 n = np.bincount(place, np.repeat(times, sizes)[at_a])
                 yield pd.DataFrame({"block": block, "a": ids >> 32, "b": ids & 0xFFFFFFFF, "n": n.astype(np.int64)})
 
-    lists = numbered.where("at IS NOT NULL").select("block", "a", "b", "times")
+    lists = numbered.where("at IS NOT NULL").select("block", "a", "b", "n_a", "times")
     in_block = written(lists.mapInPandas(pairs, "block long, a long, b long, n long").groupBy("block", "a", "b").agg(F.sum("n").alias("n")))
     counts = in_block.groupBy("a", "b").agg(F.sum("n").alias("n"))
     # A second-side id meets at most as many ids as the first vocabulary has.
@@ -188,15 +218,15 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct:
     met = in_block.select("block", "a", "b").join(counts, ["a", "b"])
 
     def measure(rows: pd.DataFrame, met: pd.DataFrame) -> pd.DataFrame:
-        _, first, _, second = tokenizers(byte_file, piece_file)
+        vocabularies = both_ids(byte_file, piece_file)
         ids = met["a"].to_numpy() << 32 | met["b"].to_numpy()
         order = np.argsort(ids)
         ids, times, best = ids[order], met["n"].to_numpy()[order], met["best"].to_numpy()[order]
         sums, texts = [np.zeros((0, 6), np.int64)], []
-        for a, b in rows[rows["at"].notna()].sort_values("at")[["a", "b"]].itertuples(index=False):
-            (a, n_a), (b, n_b) = _flat(a), _flat(b)
-            at_a, at_b, both = meetings(a, b, first, second)
-            pair = np.searchsorted(ids, a[at_a].astype(np.int64) << 32 | b[at_b])
+        for a, b, n_a, n_b in rows[rows["at"].notna()].sort_values("at")[["a", "b", "n_a", "n_b"]].itertuples(index=False):
+            a, b = vocabularies.listed(a), vocabularies.listed(b)
+            at_a, at_b, both = meetings(a, b, vocabularies.first, vocabularies.second)
+            pair = np.searchsorted(ids, a[at_a] << 32 | b[at_b])
             links = np.stack([both, np.ones(len(pair), np.int64), best[pair], times[pair]], 1).astype(np.int64)
             begins = np.searchsorted(at_a, n_a.cumsum() - n_a)
             sums.append(np.column_stack([n_a, n_b, np.add.reduceat(links, begins)]))

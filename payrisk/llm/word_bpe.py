@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 #: Added to the last character of a word, so that each symbol of a word is one character.
 LAST = 0x1000
-#: Characters of text that are encoded together, and strings whose ids a task remembers, at most.
-TOGETHER, REMEMBERED = 4_000_000, 800_000
+#: Characters of text that are encoded together, and of the strings whose ids a worker remembers, about.
+TOGETHER, REMEMBERED = 1_000_000, 4_000_000
+#: Pairs of tokens that a worker remembers, at most.
+PAIRS = 1_000_000
 
 
 class WordTrie:
@@ -49,7 +51,7 @@ class BytePairs:
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: Iterable[tuple[str, str]]) -> None:
-        self.ids = {self._symbols(t): i for t, i in vocabulary.items()}
+        self.ids = {self._symbols(t): i.to_bytes(4, "little") for t, i in vocabulary.items()}
         self._ranks = {(self._symbols(a), self._symbols(b)): r for r, (a, b) in enumerate(merges)}
         self._longest = max(map(len, self.ids))
         self._fits: dict[tuple[str, str], bool] = {}
@@ -74,7 +76,7 @@ class BytePairs:
     def _follows(self, before: str, token: str) -> bool:
         found = self._fits.get((before, token))
         if found is None:
-            if len(self._fits) > REMEMBERED:
+            if len(self._fits) > PAIRS:
                 self._fits.clear()
             found = self._fits[before, token] = self.merged(before + token) == ([before, token] if before else [token])
         return found
@@ -84,20 +86,23 @@ class BytePairs:
         ids, fits, longest = self.ids, self._fits, self._longest
         for symbol in symbols:
             recent = (recent + symbol)[-longest:]
-            for start in range(len(recent)):
-                token = recent[start:]
-                if token in ids:
-                    before = last[start - len(recent)]
-                    fit = fits.get((before, token))
-                    if fit or fit is None and self._follows(before, token):
-                        last.append(token)
-                        break
-            else:
-                raise ValueError(f"the vocabulary cannot write {recent!r}")
+            # Exactly one token fits; often it is the last one with this symbol.
+            token, before = last[-1] + symbol, last[-1 - len(last[-1])]
+            if token not in ids or not fits.get((before, token)):
+                for start in range(len(recent) - 1, -1, -1):
+                    token = recent[start:]
+                    if token in ids:
+                        before = last[start - len(recent)]
+                        fit = fits.get((before, token))
+                        if fit or fit is None and self._follows(before, token):
+                            break
+                else:
+                    raise ValueError(f"the vocabulary cannot write {recent!r}")
+            last.append(token)
         return recent
 
-    def encode(self, words: set[str]) -> dict[str, list[int]]:
-        """Ids of every word, given without a mark at its end."""
+    def encode(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of every word, given without a mark at its end, as little-endian 32-bit numbers."""
         trie = WordTrie()
         for word in words:
             trie.insert(word[:-1] + chr(ord(word[-1]) + LAST))
@@ -115,9 +120,9 @@ class BytePairs:
             self._extend(last, recent, word[depth - 1 :])
             ids, end = [], len(word)
             while end:
-                ids.append(self.ids[last[end]])
+                ids.append(self.ids[last[end]])  # from the last token to the first
                 end -= len(last[end])
-            found[word[:-1] + chr(ord(word[-1]) - LAST)] = ids[::-1]
+            found[word[:-1] + chr(ord(word[-1]) - LAST)] = b"".join(reversed(ids))
         return found
 
 
@@ -135,17 +140,19 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self._split = Tokenizer.from_file(path)
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self._any_special = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
         vocabulary = {t: i for t, i in spec["model"]["vocab"].items() if t not in self._special}
         self._pairs = BytePairs(vocabulary, map(tuple, spec["model"]["merges"]))
         self._known: dict[str, bytes] = {"": b""}
+        self._ids: dict[str, bytes] = {}  # of words
+        self._held = 0
 
-    def _words(self, string: str) -> list[str | int]:
+    def _words(self, string: str) -> list[str | bytes]:
         """The words of a string, each byte written as one character, and the ids of special tokens."""
         if string.isascii() and string.isalpha():
             return [string.lower()]
-        out: list[str | int] = []
+        out: list[str | bytes] = []
         for part in self._any_special.split(string) if self._special else [string]:
             if part in self._special:
                 out.append(self._special[part])
@@ -155,22 +162,15 @@ class TextEncoder:
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if self._held > REMEMBERED:
+            self._known, self._ids, self._held = {"": b""}, {}, 0
+        known, ids = self._known, self._ids
         divided = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known = {"": b""}
-        new = {s: self._words(s) for s in set().union(*divided) - self._known.keys()}
-        ids = self._pairs.encode({w for words in new.values() for w in words if isinstance(w, str)})
-        known = self._known
-        long = []
-        for string, words in new.items():
-            numbers = [i for w in words for i in (ids[w] if isinstance(w, str) else [w])]
-            known[string] = np.array(numbers, "<u4").tobytes()
-            if len(string) > 64:
-                long.append(string)
-        found = [b"".join([known[s] for s in strings]) for strings in divided]
-        for string in long:
-            del known[string]
-        return found
+        new = {s: self._words(s) for s in set().union(*divided) - known.keys()}
+        ids |= self._pairs.encode({w for words in new.values() for w in words if isinstance(w, str)} - ids.keys())
+        known |= {s: b"".join([ids[w] if isinstance(w, str) else w for w in words]) for s, words in new.items()}
+        self._held += sum(map(len, new))
+        return [b"".join([known[s] for s in strings]) for strings in divided]
 
 
 @lru_cache(maxsize=2)

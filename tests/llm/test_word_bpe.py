@@ -66,4 +66,4 @@ def test_shared_prefixes_encode_as_merging_each_word_does():
         found = pairs.encode(words)
         assert found.keys() == words
         for word in words:
-            assert found[word] == [pairs.ids[t] for t in pairs.merged(pairs._symbols(word + "</w>"))]
+            assert found[word] == b"".join(pairs.ids[t] for t in pairs.merged(pairs._symbols(word + "</w>")))
