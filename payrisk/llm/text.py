@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -32,3 +33,8 @@ def sha256_hex(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def collect_rarely() -> None:
+    """Let Python look for cycles seldom, in a worker that remembers very many small objects without any."""
+    gc.set_threshold(500_000, 20, 100)

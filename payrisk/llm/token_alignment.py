@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from payrisk.llm.packing import WordIds
+from payrisk.llm.text import collect_rarely
 from payrisk.session import written
 
 #: Distinct windows and windows in all that the documents of one block have, at most, unless it is one document.
-DISTINCT, IN_BLOCK = 300_000, 4_000_000
+DISTINCT, IN_BLOCK = 250_000, 3_000_000
 #: Windows in a row of a block's list.
 LISTED = 20_000
 #: Characters of the words whose ids a worker remembers, about.
-REMEMBERED = 4_000_000
+REMEMBERED = 3_000_000
 #: What the second vocabulary writes for a space.
 SPACE = "▁"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -99,6 +100,7 @@ class BothIds(dict):
 @lru_cache(maxsize=2)
 def both_ids(byte_file: str, piece_file: str) -> BothIds:
     """Both tokenizers, read once by every worker."""
+    collect_rarely()
     return BothIds(byte_file, piece_file)
 
 

@@ -17,10 +17,14 @@ WORD_END = "</w>"
 #: Added to the last character of a word, so that each symbol of a word is one character.
 LAST = 0x1000
 #: Characters of text that are encoded together, and of the strings whose ids a worker remembers, about.
-TOGETHER, REMEMBERED = 1_000_000, 4_000_000
+TOGETHER, REMEMBERED = 1_000_000, 3_000_000
+#: Rows that are decoded together.
+DECODED = 500
 #: Pairs of tokens that a worker remembers, at most.
 PAIRS = 1_000_000
 
+from payrisk.llm.text import collect_rarely
+
 
 class WordTrie:
     """Distinct words as paths of symbols; below the last one that others share lies the whole word."""
@@ -176,6 +180,7 @@ class TextEncoder:
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder that all tasks of a worker share, with the strings it remembers."""
+    collect_rarely()
     return TextEncoder(path)
 
 
@@ -225,9 +230,11 @@ def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
             spec = json.load(f)
         tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         for frame in frames:
-            yield frame.assign(decoded=[
-                None if ids is None else " ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in frame["ids"]
-            ])
+            for at in range(0, len(frame), DECODED):
+                part = frame.iloc[at : at + DECODED]
+                yield part.assign(decoded=[
+                    None if ids is None else " ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in part["ids"]
+                ])
 
     kept = rows.select(F.col("doc_id").cast("string"), "ids").mapInPandas(decode, "doc_id string, ids binary, decoded string")
     return kept.withColumn("doc_id", F.col("doc_id").cast(rows.schema["doc_id"].dataType))
