@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from payrisk.operators.distributions import exact_quantiles
 
-NUMERIC_KINDS = ("tinyint", "smallint", "int", "bigint", "float", "double")
-
 
 def _num(c: str) -> Column:
     x = F.col(f"`{c}`").cast("double")
@@ -149,16 +147,6 @@ def fit_preprocessor(df: DataFrame, numeric: list[str], categorical: list[str])
     return prep
 
 
-def split_columns(df: DataFrame, exclude: list[str]) -> tuple[list[str], list[str]]:
-    """Numeric and categorical columns of ``df`` by type, leaving out ``exclude``."""
-    numeric, categorical = [], []
-    for f in df.schema.fields:
-        if f.name in exclude:
-            continue
-        (numeric if f.dataType.simpleString() in NUMERIC_KINDS else categorical).append(f.name)
-    return numeric, categorical
-
-
 def balanced_weights(df: DataFrame, label: str = "is_fraud", out: str = "weight") -> DataFrame:
     """Append n / (k x n_c) for the rows with a label (k present classes)."""
     labelled = df.where(F.col(label).isNotNull())

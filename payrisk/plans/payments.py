@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.time import calendar_columns, parse_instant, unreadable_instant
+from payrisk.operators import column_preparation as preparation
 from payrisk.operators.metrics import approx_roc_auc, classification_report, roc_auc
 from payrisk.operators.models import fit_logistic, fraud_scores
 from payrisk.operators.preprocessing import Preprocessor, fit_preprocessor
@@ -73,14 +74,37 @@ def _fit_all(spark: SparkSession, data_dir: str, numeric: list[str], categorical
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric payment columns with nulls and NaN as the column's median; other values stay, infinities too."""
-    pay, prep = _fit_all(spark, data_dir, NUMERIC, [])
-    filled = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(prep.medians[c])).cast("double").alias(c) for c in NUMERIC]
-    return pay.select("transaction_id", *filled)
+    pay = _payments(spark, data_dir)
+    fitted = preparation.number_statistics(pay, NUMERIC)
+    return pay.select("transaction_id", *[F.coalesce(preparation.number(c), F.lit(fitted[c][0])).cast("double").alias(c) for c in NUMERIC])
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    pay, prep = _fit_all(spark, data_dir, NUMERIC, [])
-    return pay.select("transaction_id", *[prep.scaled(c).alias(c) for c in NUMERIC])
+    """The median-filled numeric payment columns, less their mean and in population deviations."""
+    pay = _payments(spark, data_dir)
+    fitted = preparation.number_statistics(pay, NUMERIC)
+    return pay.select("transaction_id", *[preparation.scaled(c, *fitted[c]).alias(c) for c in NUMERIC])
+
+
+def fit_payment_preparation(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Learn how to prepare payments from whatever columns they have, and keep it.
+
+    Every column but the ids, the time text and the label is a feature, and so
+    are the calendar features. Writes ``columns`` and ``categories`` below
+    ``output_path`` and returns the former.
+    """
+    pay = with_calendar(spark.read.parquet(payments_path(data_dir)))
+    fitted = preparation.fit_preparation(pay, ["transaction_id", "id_user", TIME, LABEL])
+    out = output_path or job_folder(spark, "payment_preparation", data_dir)
+    sinks.write_table(fitted.categories, f"{out}/categories")
+    return sinks.write_and_read(fitted.columns.coalesce(1), f"{out}/columns")
+
+
+def prepare_payments(payments: DataFrame, fitted_path: str) -> DataFrame:
+    """New payments as sparse vectors, by what ``fit_payment_preparation`` kept in ``fitted_path``."""
+    read = payments.sparkSession.read
+    fitted = preparation.Preparation(read.parquet(f"{fitted_path}/columns"), read.parquet(f"{fitted_path}/categories"))
+    return preparation.prepare(with_calendar(payments), fitted, ["transaction_id"])
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
