@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import features as feat
 from payrisk.operators.encoding import apply_target_encoding, fit_target_encoding
+from payrisk.operators.explanations import explain
 from payrisk.operators.metrics import classification_report, roc_auc, roc_curve
 from payrisk.operators.models import decisions, fit_boosted_trees, fraud_scores
 from payrisk.operators.preprocessing import Preprocessor, balanced_weights as add_weights, fit_preprocessor
@@ -145,6 +146,22 @@ def score_test_users(spark: SparkSession, data_dir: str, threshold: float = 0.3,
     return sinks.read_back(spark, out, "csv", "id_user bigint, is_fraud int")
 
 
+def explain_test_users(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """What each predictor adds to every test user's fraud log-odds.
+
+    Writes ``contributions``, which is returned, and ``importance``: each
+    predictor's mean absolute contribution over all test users, largest first.
+    """
+    m = fit_user_model(spark, data_dir)
+    out = output_path or job_folder(spark, "explain_test_users", data_dir)
+    parts = explain(_test_rows(spark, data_dir), m.model, m.prep.features(), PREDICTORS, "id_user")
+    parts = sinks.write_and_read(parts, f"{out}/contributions")
+    means = parts.agg(*[F.avg(F.abs(c)).alias(c) for c in PREDICTORS])
+    importance = means.unpivot([], PREDICTORS, "predictor", "mean_contribution").orderBy(F.desc("mean_contribution"), "predictor")
+    sinks.write_table(importance.coalesce(1), f"{out}/importance")
+    return parts
+
+
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     users = tables.read_users(spark, table_path(data_dir, "train_users")).select("id_user", LABEL)
     return split_rows(users, LABEL, "id_user", 0.2, seed).select("id_user", LABEL, "split")
