@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A full calendar date, 'T' or a space, a time of day with optional fractional
-# seconds and an explicit offset ('Z' or +hh:mm / -hh:mm).
+# A full calendar date, 'T' or a space, a time of day to the minute or finer
+# and an explicit offset ('Z' or +hh:mm / -hh:mm).
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+    r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 MICROS_PER_SECOND = 1_000_000
@@ -33,7 +33,10 @@ def parse_instant(text: Column | str) -> Column:
     judged on its own.
     """
     t = _col(text)
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), t.try_cast("timestamp"))
+    # Spark's cast wants seconds. Without them, the offset follows the minutes, after 16 characters.
+    minutes_only = F.substring(t, 17, 1) != ":"
+    to_cast = F.when(minutes_only, F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substr(t, F.lit(17)))).otherwise(t)
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), to_cast.try_cast("timestamp"))
 
 
 def parse_instant_strict(text: Column | str, name: str) -> Column:

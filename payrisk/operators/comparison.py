@@ -9,6 +9,8 @@ labelled users; every per-class report is a small aggregation over it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +35,19 @@ def labelled_transactions(users: DataFrame, tx: DataFrame, label: str = LABEL) -
     return feat.label_transactions(tx, users, label).where(F.col(label).isNotNull())
 
 
-def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataFrame:
+#: Values of an account that report signals are built from, and the signals that each gives.
+VALUE_SIGNALS = {"card": ["unique_cards"], "holder": ["name_match"], "card_country": ["mismatch_any", "mismatch_known"]}
+
+
+def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL, kinds: Collection[str] = VALUE_SIGNALS) -> DataFrame:
     """One row per labelled user with at least one transaction.
 
     Columns: id_user, is_fraud, traffic_type, tx_count (rows), has_fraud_error, has_night,
     mismatch_any (card country null, registration country null or different),
     mismatch_known (both known and different), unique_cards, success_rows,
     success_rate (success rows / rows), delay (seconds from registration to the
-    first attempt) and name_match.
+    first attempt) and name_match. Signals of values that are not among
+    ``kinds`` are left out, and those values are not read.
     """
     per_user = tx.groupBy("id_user").agg(
         F.count("*").alias("tx_count"),
@@ -51,33 +58,33 @@ def report_signals(users: DataFrame, tx: DataFrame, label: str = LABEL) -> DataF
         F.min(epoch_micros("timestamp_tr")).alias("_first"),
     )
     u = labelled_users(users, label).select("id_user", label, "traffic_type", "reg_country", "timestamp_reg", "email")
-    values = feat.transaction_values(tx).where(F.col("kind").isin("card", "holder", "card_country"))
+    counted = ["id_user", label, "traffic_type", "tx_count", "has_fraud_error", "has_night", "success_rows", "success_rate", "delay"]
+    known = u.join(per_user, "id_user").select(
+        *u.columns, F.col("tx_count").cast("bigint").alias("tx_count"), "has_fraud_error", "has_night", "_cc_null",
+        F.col("success_rows").cast("bigint").alias("success_rows"), (F.col("success_rows") / F.col("tx_count")).alias("success_rate"),
+        ((F.col("_first") - epoch_micros("timestamp_reg")) / F.lit(float(MICROS_PER_SECOND))).alias("delay"),
+    )
+    if not kinds:
+        return known.select(counted)
+    values = feat.transaction_values(tx, kinds)
     kind, value, reg = F.col("kind"), F.col("value"), F.col("reg_country")
     # Hot users from the row counts above: one row gives at most one pair per kind.
-    hot = hot_keys(per_user, "tx_count", 3)
+    hot = hot_keys(per_user, "tx_count", len(kinds))
     joined = salted_user_join(values, u.select("id_user", "email", "reg_country"), "value", hot=hot)
     per_value = joined.groupBy("id_user", "_salt").agg(
         F.count_if(kind == "card").alias("_cards"),
         any_flag((kind == "holder") & name_in_email(value, F.col("email"))).alias("_nm"),
         any_flag((kind == "card_country") & country_differs(value, reg, "both_known")).alias("_cc_diff"),
     ).groupBy("id_user").agg(F.sum("_cards").alias("_cards"), F.max("_nm").alias("_nm"), F.max("_cc_diff").alias("_cc_diff"))
-    j = u.join(per_user, "id_user").join(per_value, "id_user", "left")
     cc_diff = F.coalesce(F.col("_cc_diff"), F.lit(0)) == 1
-    return j.select(
-        "id_user",
-        label,
-        "traffic_type",
-        F.col("tx_count").cast("bigint").alias("tx_count"),
-        "has_fraud_error",
-        "has_night",
-        flag((F.col("_cc_null") > 0) | reg.isNull() | cc_diff).alias("mismatch_any"),
-        flag(cc_diff).alias("mismatch_known"),
-        F.coalesce(F.col("_cards"), F.lit(0)).cast("bigint").alias("unique_cards"),
-        F.col("success_rows").cast("bigint").alias("success_rows"),
-        (F.col("success_rows") / F.col("tx_count")).alias("success_rate"),
-        ((F.col("_first") - epoch_micros("timestamp_reg")) / F.lit(float(MICROS_PER_SECOND))).alias("delay"),
-        F.coalesce(F.col("_nm"), F.lit(0)).cast("int").alias("name_match"),
-    )
+    signals = {
+        "mismatch_any": flag((F.col("_cc_null") > 0) | reg.isNull() | cc_diff),
+        "mismatch_known": flag(cc_diff),
+        "unique_cards": F.coalesce(F.col("_cards"), F.lit(0)).cast("bigint"),
+        "name_match": F.coalesce(F.col("_nm"), F.lit(0)).cast("int"),
+    }
+    built = [signals[s].alias(s) for k in kinds for s in VALUE_SIGNALS[k]]
+    return known.join(per_value, "id_user", "left").select(*counted, *built)
 
 
 def class_rate(signals: DataFrame, cond: Column, label: str = LABEL) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from payrisk.operators.ranking import running_totals
 from payrisk.session import written
 
+#: Bandwidths beyond which a value adds nothing to a density.
+REACH = 9.0
+
 BOX_COLUMNS = ["q1", "median", "q3", "low_whisker", "high_whisker", "outliers"]
 
 
@@ -153,32 +156,37 @@ def kernel_density(
     min - cut x h to max + cut x h. Groups with fewer than two values or a
     constant value have no rows. Output: group..., point, x, density.
 
-    Each distinct value adds its kernel to every grid point of its group; the
-    sums combine partially on each task, so the work grows with the distinct
-    values times the grid size and nothing is gathered in one place.
+    Equal values are counted once, and the input is read once. Each distinct
+    value adds its kernel only to the grid points within ``REACH`` bandwidths;
+    beyond, a kernel is less than 1e-17 of its peak. The sums combine partially
+    on each task, so nothing is gathered in one place.
     """
     groups = _groups(group_cols)
     gkeys = groups or ["_g"]
     src = df if groups else df.withColumn("_g", F.lit(0))
     v = F.col(value_col).cast("double")
-    stats = src.groupBy(*gkeys).agg(
-        F.count(v).alias("_n"), F.stddev_samp(v).alias("_sd"), F.min(v).alias("_min"), F.max(v).alias("_max")
+    counts = written(src.where(v.isNotNull()).groupBy(*gkeys, v.alias("_v")).agg(F.count("*").alias("_c")))
+    means = counts.groupBy(*gkeys).agg(
+        F.sum("_c").alias("_n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("_mean"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
     ).where((F.col("_n") >= 2) & (F.col("_max") > F.col("_min")))
-    h = F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    stats = stats.withColumn("_h", h).withColumn("_lo", F.col("_min") - cut * F.col("_h")).withColumn(
-        "_step", (F.col("_max") + cut * F.col("_h") - F.col("_lo")) / F.lit(float(grid_points - 1))
+    # One row per group, and groups are few, here and below.
+    squares = counts.join(F.broadcast(means), gkeys).groupBy(*means.columns).agg(
+        F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("_mean"), 2)).alias("_squares")
     )
-    counts = src.groupBy(*gkeys, v.alias("_v")).agg(F.count("*").alias("_c"))
-    joined = counts.join(F.broadcast(stats), gkeys)
-    pts = joined.select(*gkeys, "_v", "_c", "_n", "_h", "_lo", "_step",
-                        F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("point"))
+    h = F.sqrt(F.col("_squares") / (F.col("_n") - 1)) * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    stats = squares.select(*gkeys, "_n", "_min", "_max", h.alias("_h")).select(*gkeys, "_n", "_h", (F.col("_min") - cut * F.col("_h")).alias("_lo"), "_max")
+    stats = stats.withColumn("_step", (F.col("_max") + cut * F.col("_h") - F.col("_lo")) / F.lit(float(grid_points - 1))).drop("_max")
+
+    place = lambda value: (value - F.col("_lo")) / F.col("_step")
+    first = F.greatest(F.ceil(place(F.col("_v") - REACH * F.col("_h"))).cast("int"), F.lit(0))
+    last = F.least(F.floor(place(F.col("_v") + REACH * F.col("_h"))).cast("int"), F.lit(grid_points - 1))
+    reached = counts.join(F.broadcast(stats), gkeys).select("*", F.explode(F.sequence(first, last)).alias("point"))
     x = F.col("_lo") + F.col("point") * F.col("_step")
     z = (x - F.col("_v")) / F.col("_h")
-    contrib = F.col("_c") * F.exp(-0.5 * z * z)
+    sums = reached.groupBy(*gkeys, "point").agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_sum"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("point"))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    dens = pts.groupBy(*gkeys, "point").agg(
-        F.max(x).alias("x"),
-        (F.sum(contrib) * norm / (F.max("_n") * F.max("_h"))).alias("density"),
+    out = grid.join(sums, [*gkeys, "point"], "left").select(
+        *gkeys, "point", x.alias("x"), (F.coalesce("_sum", F.lit(0.0)) * norm / (F.col("_n") * F.col("_h"))).alias("density")
     )
-    out = dens.select(*gkeys, F.col("point").cast("int").alias("point"), "x", "density")
     return out.drop("_g") if not groups else out

@@ -19,6 +19,8 @@ union, which the incremental and streaming jobs rely on.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,9 +96,9 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def transaction_values(tx: DataFrame) -> DataFrame:
-    """Distinct non-null (id_user, kind, value) of cards, holders and countries."""
-    arr = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in VALUE_KINDS.items()])
+def transaction_values(tx: DataFrame, kinds: Collection[str] = VALUE_KINDS) -> DataFrame:
+    """Distinct non-null (id_user, kind, value) of cards, holders and countries, or those of the named ``kinds``."""
+    arr = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(VALUE_KINDS[k]).alias("value")) for k in kinds])
     pairs = tx.select("id_user", F.explode(arr).alias("_v")).select("id_user", "_v.kind", "_v.value")
     return pairs.where(F.col("value").isNotNull()).distinct()
 

@@ -18,9 +18,9 @@ from payrisk.sources import tables
 from payrisk.sources.tables import table_path
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _signals(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     side = train_side(spark, data_dir)
-    return cmp.report_signals(side.users, side.transactions)
+    return cmp.report_signals(side.users, side.transactions, kinds=kinds)
 
 
 def _labelled_tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,19 +102,19 @@ def night_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.class_rate(_signals(spark, data_dir), F.col("mismatch_any") == 1)
+    return cmp.class_rate(_signals(spark, data_dir, "card_country"), F.col("mismatch_any") == 1)
 
 
 def name_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.class_rate(_signals(spark, data_dir), F.col("name_match") == 1)
+    return cmp.class_rate(_signals(spark, data_dir, "holder"), F.col("name_match") == 1)
 
 
 def mean_unique_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.class_mean(_signals(spark, data_dir), F.col("unique_cards"), "mean_cards")
+    return cmp.class_mean(_signals(spark, data_dir, "card"), F.col("unique_cards"), "mean_cards")
 
 
 def unique_cards_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.unique_cards_mix(_signals(spark, data_dir))
+    return cmp.unique_cards_mix(_signals(spark, data_dir, "card"))
 
 
 def mean_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,23 +142,23 @@ def instant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.signal_table(_signals(spark, data_dir))
+    return cmp.signal_table(_signals(spark, data_dir, "card", "card_country"))
 
 
 def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.signal_correlation(cmp.signal_table(_signals(spark, data_dir)))
+    return cmp.signal_correlation(cmp.signal_table(_signals(spark, data_dir, "card", "card_country")))
 
 
 def signal_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.signal_redundancy(cmp.signal_correlation(cmp.signal_table(_signals(spark, data_dir))))
+    return cmp.signal_redundancy(cmp.signal_correlation(cmp.signal_table(_signals(spark, data_dir, "card", "card_country"))))
 
 
 def channel_signal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.channel_signal_rates(_signals(spark, data_dir))
+    return cmp.channel_signal_rates(_signals(spark, data_dir, *cmp.VALUE_SIGNALS))
 
 
 def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.signal_summary(_signals(spark, data_dir))
+    return cmp.signal_summary(_signals(spark, data_dir, *cmp.VALUE_SIGNALS))
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
