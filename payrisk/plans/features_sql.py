@@ -147,3 +147,47 @@ FROM train_transactions
 WHERE id_user NOT IN (SELECT id_user FROM train_users)
 GROUP BY id_user
 """
+
+_SIGNALS = """is_instant_registration, has_night_tx, is_country_mismatch, is_pay_mismatch, total_transactions,
+  total_unique_cards, success_rate, failed_tx_count, has_fraud_error, has_name_email_match"""
+
+FEATURE_JOB_SQL = """
+WITH signals AS (
+  SELECT id_user, 'train' AS split, is_fraud, traffic_type, """ + _SIGNALS + """ FROM (""" + USER_FEATURES_SQL + """)
+  UNION ALL SELECT id_user, 'test', NULL, traffic_type, """ + _SIGNALS + """ FROM (""" + TEST_USER_FEATURES_SQL + """)),
+channels AS (SELECT traffic_type, avg(is_fraud) AS fraud_rate FROM train_users WHERE traffic_type IS NOT NULL GROUP BY traffic_type)
+SELECT id_user, split, is_fraud, """ + _SIGNALS + """,
+  coalesce(fraud_rate, (SELECT avg(is_fraud) FROM train_users)) AS traffic_type_enc
+FROM signals LEFT JOIN channels USING (traffic_type)
+"""
+
+FEATURE_PREVIEW_SQL = "SELECT * EXCLUDE split FROM (" + FEATURE_JOB_SQL + ") WHERE split = 'train' ORDER BY id_user LIMIT 5"
+
+_PAID_AT = "* REPLACE (CAST(timestamp_tr AS TIMESTAMPTZ) AS timestamp_tr)"
+
+LOAD_INPUTS_SQL = "SELECT " + _PAID_AT + " FROM train_transactions"
+
+ENRICH_TRANSACTIONS_SQL = """
+SELECT t.""" + _PAID_AT + """, reg_country, email, CAST(timestamp_reg AS TIMESTAMPTZ) AS timestamp_reg
+FROM train_transactions t LEFT JOIN train_users USING (id_user)
+"""
+
+LABEL_TRANSACTIONS_SQL = """
+SELECT t.""" + _PAID_AT + """, CAST(timestamp_reg AS TIMESTAMPTZ) AS timestamp_reg, reg_country, email, traffic_type, is_fraud
+FROM train_transactions t JOIN train_users USING (id_user)
+"""
+
+HOLDER_TOKENS_SQL = """
+SELECT id_user, card_holder, email, unnest(list_filter(
+  string_split_regex(lower(card_holder), """ + _WS + """), lambda x: length(x) > 2)) AS token
+FROM (SELECT DISTINCT id_user, card_holder, email FROM train_transactions JOIN train_users USING (id_user)
+      WHERE card_holder IS NOT NULL AND email IS NOT NULL)
+"""
+
+_TOKENS = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA',
+  'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
+
+NULL_TOKENS_SQL = "SELECT id_user, timestamp_tr, CASE WHEN NOT isnan(amount) THEN amount END AS amount, " + ", ".join(
+    f"CASE WHEN {c} NOT IN {_TOKENS} THEN {c} END AS {c}"
+    for c in ("status", "error_group", "transaction_type", "card_mask_hash", "card_country", "payment_country", "card_holder")
+) + " FROM train_transactions"
