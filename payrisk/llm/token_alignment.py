@@ -6,6 +6,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,6 @@ REMEMBERED = 3_000_000
 SPACE = "▁"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\s\s|^\s|\s$")
-NONE = np.zeros(0, "=u4")
 
 
 class Vocabulary:
@@ -51,7 +51,7 @@ class PlainWords(WordIds):
 
 
 class BothIds(dict):
-    """Ids of text by both tokenizers, as 32-bit numbers, by word without the space before it.
+    """Windows of text, as ids of both tokenizers, by word without the space before it.
 
     No token of either vocabulary crosses a single space between other
     characters, so the ids of a text are those of its words in turn. No string
@@ -71,30 +71,38 @@ class BothIds(dict):
             for i, p in enumerate(map(self._pieces.id_to_piece, range(self._pieces.get_piece_size())))
         ])
 
+        self._tokens = self.first.tokens.tolist(), self.second.tokens.tolist()
         #: Of ids in the lists of windows.
         self.listed_type = "=u2" if max(len(self.first.sizes), len(self.second.sizes)) <= 1 << 16 else "=u4"
 
     def listed(self, ids: bytes) -> np.ndarray:
         return np.frombuffer(ids, self.listed_type).astype(np.int64)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the text with a space before it; none if either side's tokens do not write it back."""
-        words = LONE_SPACE.split(" " + text) if OTHER_SPACE.search(text) else text.split(" ")
-        if words[0].startswith(" "):
-            words[0] = words[0][1:]
+    def learn(self, words: list[str]) -> None:
+        """Remember the windows of new words; None where either side's tokens do not write the word back."""
         if self._held > REMEMBERED:
             self.clear()
             self._held = 0
-        new = [w for w in set(words) if w not in self]
+        new = [w for w in words if w not in self]
         self._held += sum(map(len, new))
+        tokens_a, tokens_b = self._tokens
         # The pieces' tokenizer adds the leading space itself.
-        for word, pieces in zip(new, self._pieces.encode(new, num_threads=1)):
-            self[word] = array("I", self._words.ids(" " + word)).tobytes(), array("I", pieces).tobytes()
-        a, b = (np.frombuffer(b"".join(ids), "=u4") for ids in zip(*[self[w] for w in words]))
-        whole = (" " + text).encode()
-        if b"".join(self.first.tokens[a]) != whole or b"".join(self.second.tokens[b]) != whole:
-            return a[:0], b[:0]
-        return a, b
+        for word, b in zip(new, self._pieces.encode(new, num_threads=1)):
+            a, whole = self._words.ids(" " + word), (" " + word).encode()
+            if b"".join([tokens_a[i] for i in a]) != whole or b"".join([tokens_b[i] for i in b]) != whole:
+                self[word] = None
+            elif " " in word:
+                self[word] = windows(np.array(a, "=u4"), np.array(b, "=u4"), self.first, self.second)
+            else:  # no other token begins with a space
+                self[word] = [(array("I", a).tobytes(), array("I", b).tobytes())]
+
+
+def spaced_words(text: str) -> list[str]:
+    """What lies between the single spaces of a text, which has a space put before it."""
+    if not OTHER_SPACE.search(text):
+        return text.split(" ")
+    first, *others = LONE_SPACE.split(" " + text)
+    return [first[1:] if first.startswith(" ") else first, *others]
 
 
 @lru_cache(maxsize=2)
@@ -129,7 +137,7 @@ def _blocks(first_file: str, second_file: str, distinct: int):
 
     def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = both_ids(first_file, second_file)
-        block, known, docs, total = TaskContext.get().partitionId() << 32, {}, [], 0
+        block, known, of_word, docs, total = TaskContext.get().partitionId() << 32, {}, {}, [], 0
 
         def close() -> Iterator[pd.DataFrame]:
             if docs:
@@ -142,14 +150,20 @@ def _blocks(first_file: str, second_file: str, distinct: int):
 
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                a, b = both.encode(text) if text else (NONE, NONE)
-                found = windows(a, b, both.first, both.second) if len(a) else []
-                if docs and (len(known) > distinct or total + len(found) > IN_BLOCK):
+                words = spaced_words(text) if text else []
+                if docs and (len(known) > distinct or total + len(words) > IN_BLOCK):
                     yield from close()
-                    block, known, docs, total = block + 1, {}, [], 0
-                numbers = np.array([known.setdefault(w, len(known)) for w in found], np.int32)
+                    block, known, of_word, docs, total = block + 1, {}, {}, [], 0
+                new = [w for w in set(words) if w not in of_word]
+                both.learn(new)
+                # Documents with a word that cannot be written back have no tokens, and add no windows.
+                if any(both[w] is None for w in new):
+                    words = []
+                else:
+                    of_word |= {w: [known.setdefault(ids, len(known)) for ids in both[w]] for w in new}
+                numbers = np.fromiter(chain.from_iterable([of_word[w] for w in words]), np.int32)
                 docs.append((doc_id, numbers))
-                total += len(found)
+                total += len(numbers)
         yield from close()
 
     return number
