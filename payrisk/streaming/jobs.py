@@ -12,12 +12,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators.models import fraud_scores
+from payrisk.operators.preprocessing import Preprocessor
 from payrisk.plans.payments import fit_payment_model, quarantine, with_calendar
-from payrisk.session import input_signature, job_folder
+from payrisk.session import input_signature, job_folder, path_exists
 from payrisk.sources import schemas, tables
+from payrisk.sources.sinks import write_table
 from payrisk.sources.tables import table_path, with_instant
 from payrisk.streaming.sources import data_files, read_stream
 from payrisk.streaming.state import UserSignalState
@@ -114,13 +117,25 @@ def streaming_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_payment_features(spark, p, job_folder(spark, "streaming_payment_features", p))
 
 
+def _fixed_model(spark: SparkSession, data_dir: str, folder: str) -> tuple[Preprocessor, LogisticRegressionModel]:
+    if not path_exists(spark, f"{folder}/preparation/_SUCCESS"):
+        prep, model, _ = fit_payment_model(spark, data_dir)
+        model.write().overwrite().save(f"{folder}/fitted")
+        write_table(spark.createDataFrame([(prep.to_json(),)], "value string"), f"{folder}/preparation", "text")
+    prep = Preprocessor.from_json(spark.read.text(f"{folder}/preparation").first()[0])
+    return prep, LogisticRegressionModel.load(f"{folder}/fitted")
+
+
 def stream_payment_scores(
     spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None, stream_path: str | None = None
 ) -> DataFrame:
-    """Score streamed payments with the stored payment model, fitted once on a
-    static read of ``data_dir``'s payment table and never refitted while the
-    stream runs. The stream reads ``stream_path`` (default: that same table)."""
-    prep, model, _ = fit_payment_model(spark, data_dir)
+    """Score streamed payments with one payment model for the whole life of the stream.
+
+    The first run fits it on a static read of ``data_dir``'s payment table and
+    keeps it in ``folder``; later runs load it from there, so that payments
+    which arrive since then neither refit it nor change an earlier score. The
+    stream reads ``stream_path`` (default: that same table)."""
+    prep, model = _fixed_model(spark, data_dir, f"{folder}/model")
     p = stream_path or table_path(data_dir, "payment_log")
     src = with_calendar(read_stream(spark, p, schemas.ddl(schemas.PAYMENTS), max_files))
     scores = fraud_scores(model, src, prep, ["transaction_id"])
@@ -134,4 +149,4 @@ def stream_payment_scores(
 
 def streaming_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     p = table_path(data_dir, "payment_log")
-    return stream_payment_scores(spark, data_dir, job_folder(spark, "streaming_payment_scores", *input_signature(spark, p)))
+    return stream_payment_scores(spark, data_dir, job_folder(spark, "streaming_payment_scores", p))

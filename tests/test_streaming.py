@@ -109,3 +109,15 @@ def test_merges_fold_into_bases_and_match_batch(spark, sf_tiny, scratch_dir):
     again = UserSignalState(spark, root, users, compact_every=2)
     assert not again.merge(tables.load_transactions(spark, files[0]), "b0")
     assert _rows(again.features()) == _rows(expected)
+
+
+def test_new_payments_change_no_earlier_score(spark, sf_tiny, sf_small, scratch_dir):
+    stream, folder = os.path.join(scratch_dir, "pay"), os.path.join(scratch_dir, "scores")
+    pay = spark.read.parquet(os.path.join(sf_tiny, "payment_log.parquet"))
+    pay.where("transaction_id % 2 = 0").write.parquet(stream)
+    before = _rows(jobs.stream_payment_scores(spark, sf_tiny, folder, stream_path=stream))
+    pay.where("transaction_id % 2 = 1").write.mode("append").parquet(stream)
+    # The folder to learn from has other payments by now.
+    after = _rows(jobs.stream_payment_scores(spark, sf_small, folder, stream_path=stream))
+    assert set(before) < set(after) and len(after) == pay.count()
+    assert after == _rows(payments.payment_scores(spark, sf_tiny))
