@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ SAMPLE_LINES, SAMPLE_CHARACTERS = 1000, 60_000
 #: Words whose phrases a task remembers, at most.
 REMEMBERED = 400_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Characters such as fractions and raised digits, which count as parts of words but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def _spelled(text: str) -> str:

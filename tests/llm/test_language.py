@@ -31,7 +31,7 @@ def test_held_out_texts_and_odd_rows(spark):
     samples = learn(labelled)
     assert sorted(samples) == ["xa", "yb", "zc"]
     docs = [(i, text(lang, 1000 + i), lang, "") for lang in SYLLABLES for i in range(30)]
-    docs += [(i, t, "und", "") for i, t in enumerate([None, "", "12 34 -- _", "\U0001f600"])]
+    docs += [(i, t, "und", "") for i, t in enumerate([None, "", "12 34 -- _", "\U0001f600", "½ ②", "5² 10³ Ⅷ"])]
     rows = identify_languages(spark.createDataFrame([(i, *d[1:]) for i, d in enumerate(docs)], schema), samples).collect()
     assert [r.lang_pred for r in sorted(rows)] == [d[2] for d in docs]
     assert all(0 <= r.score <= 1 for r in rows)
