@@ -20,12 +20,18 @@ REMEMBERED = 400_000
 
 #: Characters such as fractions and raised digits, which count as parts of words but are no letters.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORDS, _LETTERS = re.compile(r"[^\W\d_]+"), re.compile(rf"[^\W\d_{_NUMERALS}]+")
+
+
+def _words(text: str) -> list[str]:
+    """The runs of letters; the slower pattern is for the rare text that holds such numerals."""
+    found = _WORDS.findall(text)
+    return found if all(map(str.isalpha, found)) else _LETTERS.findall(text)
 
 
 def _spelled(text: str) -> str:
     """The words of ``text`` in lower case, letters only, each after a space."""
-    return "".join(" " + w for w in _LETTERS.findall(text.lower()))
+    return "".join(" " + w for w in _words(text.lower()))
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -79,7 +85,7 @@ class _Parser(dict):
         self.table = np.zeros((1024, len(samples) + 1), np.int32)
 
     def __missing__(self, token: str) -> int:
-        words = [" " + w for w in _LETTERS.findall(token.lower())]
+        words = [" " + w for w in _words(token.lower())]
         at = len(self)
         if at == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
