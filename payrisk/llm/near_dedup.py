@@ -18,10 +18,10 @@ from payrisk.session import written
 
 #: Minwise tokens kept of a document; paths choose among them.
 TOKENS = 64
-#: Tokens on the paths whose nodes are looked at, one after the other.
-DEPTHS = (3, 6, 12)
-#: Comparisons a member of a node costs on average at most; beyond, the node branches.
-COMPARISONS = 32
+#: Tokens on the path to a node.
+DEPTH = 3
+#: Shingles of the members of a block, each member taken as ``SHORT`` more.
+BLOCK, SHORT = 500_000, 200
 #: Chance to miss a pair just as similar as asked for.
 MISSES = 1e-6
 #: Equal tokens, as a part of the similarity asked for, under which a pair is
@@ -36,14 +36,13 @@ _KEYS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64))[:, None]
 
 
 def _trees(alike: float) -> int:
-    """Trees in which a pair ``alike`` enough, and not ruled out by ``DOUBT``, meets after the first depth but for a chance of ``MISSES``.
+    """Trees in which a pair ``alike`` enough, and not ruled out by ``DOUBT``, meets in a node but for a chance of ``MISSES``.
 
     All trees choose among the same tokens, so the chance is taken over the
     number of tokens that the pair has in common.
     """
-    depth = DEPTHS[0]
-    common = range(max(depth, math.ceil(DOUBT * alike * TOKENS)), TOKENS + 1)
-    odds = [(math.comb(TOKENS, n) * alike**n * (1 - alike) ** (TOKENS - n), 1 - math.comb(n, depth) / math.comb(TOKENS, depth)) for n in common]
+    common = range(max(DEPTH, math.ceil(DOUBT * alike * TOKENS)), TOKENS + 1)
+    odds = [(math.comb(TOKENS, n) * alike**n * (1 - alike) ** (TOKENS - n), 1 - math.comb(n, DEPTH) / math.comb(TOKENS, DEPTH)) for n in common]
     return next(trees for trees in count(1) if sum(p * apart**trees for p, apart in odds) <= MISSES)
 
 
@@ -136,13 +135,159 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(sized).mapInPandas(alike, "a long, b long")
 
 
+def _whole_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames of rows in the order of their cell, cut anew so that no cell is divided."""
+    held = []
+    for frame in frames:
+        if not len(frame):
+            continue
+        last = frame["cell"].to_numpy() == frame["cell"].iloc[-1]
+        if not last.all() or (held and held[-1]["cell"].iloc[-1] != frame["cell"].iloc[-1]):
+            yield pd.concat([*held, frame[~last]], ignore_index=True)
+            held = []
+        held.append(frame[last])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell")
+
+
+def _cells(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Members of nodes with several components, dealt into cells that one task can compare.
+
+    A cell takes two blocks of a node; ``x`` marks rows of the first, which
+    leaves out the node's largest component, ``y`` those of the second. Every
+    pair of different components in a node meets in a cell. Nodes of one block,
+    nearly all, make one cell. From larger ones, members without a rare
+    shingle in common with another component go first.
+    """
+    weight = F.col("size") + SHORT
+    groups = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"))
+    mixed_nodes = groups.groupBy("node").agg(
+        F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component", "weight")).alias("main"), F.sum("weight").alias("weight"),
+    ).where("components > 1").select(
+        "node", F.col("main.component").alias("main"), F.ceil(F.col("weight") / BLOCK).alias("ys"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK).alias("xs"),
+    )
+    placed = written(members.join(mixed_nodes, "node"))
+    crowded = placed.where("ys > 1")
+    if not crowded.isEmpty():
+        rare = _sharing_rare(written(crowded.select("id", "component").distinct()), texts, words, percent)
+        placed = written(placed.where("ys = 1").unionByName(crowded.join(rare, "id", "left_semi")))
+    other = F.col("component") != F.col("main")
+    block = lambda n: F.pmod(F.xxhash64("id"), n)
+    one = placed.where("ys = 1").select(F.col("node").alias("cell"), "id", "component", "size", "bits", other.alias("x"), F.lit(True).alias("y"))
+    many = placed.where("ys > 1")
+    cell = F.xxhash64("node", "i", "j").alias("cell")
+    xs = many.where(other).withColumn("i", block(F.col("xs"))).withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ys") - 1)))
+    ys = many.withColumn("j", block(F.col("ys"))).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("xs") - 1)))
+    side = lambda rows, x: rows.select(cell, "id", "component", "size", "bits", F.lit(x).alias("x"), F.lit(not x).alias("y"))
+    return one.unionByName(side(xs, True)).unionByName(side(ys, False))
+
+
+def _doubtful(cells: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``cells`` that sizes and bits allow to be similar to one of another component in the cell."""
+    alike = percent / 100
+    # Bits in which similar sets differ at most: five standard deviations over what is expected.
+    differ = TOKENS * (1 - alike) / 2 + 5 * math.sqrt(TOKENS * (1 - alike * alike) / 4)
+
+    def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _whole_cells(frames):
+            cell, component, size, x, y = (frame[c].to_numpy() for c in ("cell", "component", "size", "x", "y"))
+            bits = frame["bits"].to_numpy().view(np.uint64)
+            near = np.zeros(len(frame), bool)
+            edges = np.flatnonzero(np.diff(cell, prepend=~cell[0], append=~cell[-1]))
+            for lo, hi in zip(edges, edges[1:]):
+                ys = lo + np.flatnonzero(y[lo:hi])
+                xs = lo + np.flatnonzero(x[lo:hi])
+                step = max(1, 1_000_000 // max(1, len(ys)))
+                for i in range(0, len(xs), step):
+                    part = xs[i : i + step, None]
+                    found = (np.bitwise_count(bits[part] ^ bits[ys]) <= differ) & (component[part] != component[ys])
+                    found &= 100 * np.minimum(size[part], size[ys]) >= percent * np.maximum(size[part], size[ys])
+                    near[part[found.any(axis=1), 0]] = True
+                    near[ys[found.any(axis=0)]] = True
+            yield frame.loc[near, ["cell", "id", "component", "x", "y"]]
+
+    return _by_cell(cells).mapInPandas(look, "cell long, id long, component long, x boolean, y boolean")
+
+
+def _common(sets: list[np.ndarray], xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets ``xs`` with the sets ``ys``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    place = np.cumsum(shared) - 1
+    keep = shared[shingle]
+    owner, column = owner[keep], place[shingle[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(xs), len(ys)), np.float32)
+    width = max(1, 4_000_000 // len(sets))
+    for first in range(0, int(shared.sum()), width):
+        lo, hi = np.searchsorted(column, [first, first + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[lo:hi], column[lo:hi] - first] = 1
+        common += held[xs] @ held[ys].T
+    return common
+
+
+def _joining(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components, found by comparing whole sets in every cell.
+
+    A cell gives no more links than it takes to join its components, fewer
+    than it has members, however many pairs are similar.
+    """
+
+    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"id": frame["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in frame["text"]]})
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _whole_cells(frames):
+            ids, links = frame["id"].to_numpy(), []
+            cell, component, x, y = (frame[c].to_numpy() for c in ("cell", "component", "x", "y"))
+            edges = np.flatnonzero(np.diff(cell, prepend=~cell[0], append=~cell[-1]))
+            for lo, hi in zip(edges, edges[1:]):
+                found = [np.frombuffer(s, np.uint64) for s in frame["shingles"].iloc[lo:hi]]
+                size = np.array([len(s) for s in found])
+                xs, ys = np.flatnonzero(x[lo:hi]), np.flatnonzero(y[lo:hi])
+                if not len(xs) or not len(ys):
+                    continue
+                common = _common(found, xs, ys).astype(np.int64)
+                similar = 100 * common >= percent * (size[xs][:, None] + size[ys] - common)
+                of = component[lo:hi]
+                i, j = np.nonzero(similar & (of[xs][:, None] != of[ys]))
+                group = {}
+
+                def top(c: int) -> int:
+                    while c in group:
+                        c = group[c]
+                    return c
+
+                for a, b in zip(xs[i], ys[j]):
+                    of_a, of_b = top(of[a]), top(of[b])
+                    if of_a != of_b:
+                        group[of_a] = of_b
+                        links.append((ids[lo + a], ids[lo + b]))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    cells = written(cells)
+    wanted = written(cells.select("id").distinct())
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    found = written(texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInPandas(sets, "id long, shingles binary"))
+    return written(_by_cell(cells.join(found, "id")).mapInPandas(compare, "a long, b long"))
+
+
 def _sharing_rare(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` (id, component) of different components that may be similar enough.
+    """Ids of ``members`` (id, component) that may be similar to one of another component.
 
     Every set is ordered by how few members hold a shingle. The first shingle
     that two similar sets share comes so early in both that enough are left
-    for their intersection; only pairs with such a shingle are returned, and
-    no similar pair is missed. Shingles of one component alone pair nothing.
+    for their intersection; whoever shares no such shingle with another
+    component is similar to none of it.
     """
 
     def explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,12 +306,7 @@ def _sharing_rare(members: DataFrame, texts: DataFrame, words: int, percent: int
     )
     early = written(placed.where(F.col("ahead") * 100 >= F.col("size") * percent).join(members, "id"))
     between = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    early = written(early.join(between.select("shingle"), "shingle"))
-    x, y = (early.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "ahead")]) for side in "xy")
-    enough = F.least("ahead_x", "ahead_y") * (100 + percent) >= (F.col("size_x") + F.col("size_y")) * percent
-    return x.join(y, "shingle").where((F.col("id_x") < F.col("id_y")) & (F.col("component_x") != F.col("component_y")) & enough).select(
-        F.col("id_x").alias("a"), F.col("id_y").alias("b")
-    ).distinct()
+    return early.join(between.select("shingle"), "shingle").select("id").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,72 +320,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets are first joined into one. Then independent trees branch the
     documents by their minwise tokens, chosen in an order of the tree's own.
-    In every node all members are compared with the least; where more than
-    one component is left, all pairs between components are, unless they are
-    too many: then the node branches further, which finds most of its links
-    but not all. Members of nodes too large at the first depth are therefore
-    also compared wherever they share a rare enough shingle and no links join
-    them yet. The number of trees follows from ``MISSES``. Links count only
-    if the whole sets confirm them.
+    In every node all members are compared with the least. Where that leaves
+    more than one component in a node, its members are compared with those of
+    other components by their whole sets, within tasks that return only links
+    that join components, never a row for each pair. The number of trees
+    follows from ``MISSES``. Links count only if the whole sets confirm them.
 
     One row per row of ``docs``; rows that repeat an id belong together if
     their texts do. Null, empty and blank texts have no shingles and link with
     nothing. Other columns are ignored.
     """
-    alike = percent / 100
-    trees = _trees(alike)
     rows = written(_sketches(docs, words))
     key = ["digest", "digest2", "n_shingles"]
     sketches = written(
         rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
     )
     texts = docs.select("doc_id", "text")
-    # Bits of tokens in which similar sets differ at most: five standard deviations over what is expected.
-    differ = TOKENS * (1 - alike) / 2 + 5 * math.sqrt(TOKENS * (1 - alike * alike) / 4)
-
-    # A node's members with the node; nodes of one member have nothing to compare.
-    def members(of: DataFrame, depth: int) -> DataFrame:
-        nodes = _nodes(of, trees, depth)
-        least = nodes.groupBy("node").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-        return nodes.join(least.drop("most"), "node")
 
-    nodes = written(members(sketches, DEPTHS[0]))
+    # Nodes of one member have nothing to compare.
+    nodes = _nodes(sketches, _trees(percent / 100), DEPTH)
+    least = nodes.groupBy("node").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    nodes = written(nodes.join(least.drop("most"), "node"))
     stars = nodes.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(_possible(stars, sketches, percent), texts, words, percent)
-    checked, crowded = stars, None
-
-    for deeper in [*DEPTHS[1:], None]:
-        component = connected_components(links)
-        placed = nodes.join(component, "id", "left").select("node", "id", "size", "bits", F.coalesce("component", "id").alias("component"))
-        groups = placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed_nodes = groups.groupBy("node").agg(
-            F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"), F.max(F.struct("n", "component")).alias("main"),
-        ).select("node", F.col("main.component").alias("main"), ((F.col("all") * F.col("all") - F.col("within")) / 2 / F.col("all")).alias("each")
-        ).where("each > 0")
-        open_nodes = written(placed.join(mixed_nodes, "node"))
-        now = open_nodes.where(F.col("each") <= COMPARISONS)
-        # Members of the largest component are compared with the others only.
-        side = lambda x: [F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "size", "bits")]]
-        others = now.where("component <> main").select("node", "main", *side("x"))
-        apart = (F.col("component_x") != F.col("component_y")) & ((F.col("component_y") == F.col("main")) | (F.col("x") < F.col("y")))
-        sized = 100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y")
-        close = F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= differ
-        pairs = others.join(now.select("node", *side("y")), "node").where(apart & sized & close).select(
-            F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-        ).distinct()
-        large = written(open_nodes.where(F.col("each") > COMPARISONS).select("id").distinct())
-        crowded = large if crowded is None else crowded
-        pairs = written(pairs.join(checked, ["a", "b"], "left_anti"))
-        checked = checked.unionByName(pairs)
-        links = written(links.unionByName(_confirmed(_possible(pairs, sketches, percent), texts, words, percent)))
-        if deeper is None or large.isEmpty():
-            break
-        nodes = written(members(sketches.join(large, "id", "left_semi"), deeper))
 
-    if not crowded.isEmpty():
-        members = written(crowded.join(connected_components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component")))
-        pairs = written(_sharing_rare(members, texts, words, percent).join(checked, ["a", "b"], "left_anti"))
-        links = written(links.unionByName(_confirmed(_possible(pairs, sketches, percent), texts, words, percent)))
+    members = nodes.join(connected_components(links), "id", "left").select("node", "id", "size", "bits", F.coalesce("component", "id").alias("component"))
+    cells = _cells(written(members), texts, words, percent)
+    links = links.unionByName(_joining(_doubtful(cells, percent), texts, words, percent))
 
     component = connected_components(links).withColumnRenamed("id", "of")
     groups = sketches.select(*key, "id").join(component, F.col("id") == F.col("of"), "left").select(

@@ -57,9 +57,8 @@ def test_groups_match_all_pairs(spark):
 
 
 def test_large_nodes_lose_no_link(spark, monkeypatch):
-    # No node is small enough for all pairs, so that rare shingles find the links that stars leave.
-    monkeypatch.setattr(near_dedup, "COMPARISONS", 0)
-    monkeypatch.setattr(near_dedup, "DEPTHS", (3,))
+    # Blocks of a few members, so that nodes are divided and rare shingles thin them out.
+    monkeypatch.setattr(near_dedup, "BLOCK", 1500)
     docs = corpus(5)
     want = expected(docs, 4, 80)
     rows = near_duplicates(spark.createDataFrame([(i, t, "x", 1) for i, t in docs], SCHEMA), 4, 80).collect()
