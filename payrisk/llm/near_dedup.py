@@ -225,8 +225,9 @@ def _common(sets: list[np.ndarray], xs: np.ndarray, ys: np.ndarray) -> np.ndarra
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(xs), len(ys)), np.float32)
-    width = max(1, 4_000_000 // len(sets))
-    for first in range(0, int(shared.sum()), width):
+    n_shared = int(shared.sum())
+    width = min(n_shared, max(1, 4_000_000 // len(sets)))
+    for first in range(0, n_shared, max(1, width)):
         lo, hi = np.searchsorted(column, [first, first + width])
         held = np.zeros((len(sets), width), np.float32)
         held[owner[lo:hi], column[lo:hi] - first] = 1
