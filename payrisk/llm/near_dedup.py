@@ -215,7 +215,7 @@ def _doubtful(cells: DataFrame, percent: int) -> DataFrame:
 
 
 def _common(sets: list[np.ndarray], xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """Sizes of the intersections of the sets ``xs`` with the sets ``ys``."""
+    """Sizes of the intersections of the sets ``xs`` with the sets ``ys``; meaningless for a set with itself."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = holders > 1

@@ -1,6 +1,9 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
+
 from payrisk.llm import near_dedup
 from payrisk.llm.components import connected_components
 from payrisk.llm.near_dedup import near_duplicates
@@ -90,3 +93,16 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_intersections_and_undivided_cells():
+    rnd = np.random.default_rng(2)
+    sets = [np.unique(rnd.integers(0, 60, n).astype(np.uint64)) for n in (1, 5, 30, 80, 80)]
+    xs, ys = np.array([0, 3]), np.arange(5)
+    common = near_dedup._common(sets, xs, ys)
+    assert all(common[i, y] == len(np.intersect1d(sets[x], sets[y])) for i, x in enumerate(xs) for y in ys if x != y)
+    cells = [1, 1, 2, 3, 3, 3, 3, 4]
+    frames = [pd.DataFrame({"cell": cells[i:j]}) for i, j in ((0, 1), (1, 4), (4, 4), (4, 6), (6, 8))]
+    cut = [f["cell"].tolist() for f in near_dedup._whole_cells(iter(frames))]
+    assert sum(cut, []) == cells
+    assert all(a[-1] != b[0] for a, b in zip(cut, cut[1:]))
