@@ -16,15 +16,16 @@ from payrisk.functions.time import parse_instant, parse_instant_strict
 from payrisk.sources import schemas
 
 
-def _format_of(path: str, fmt: str | None) -> str:
+def _format_of(path: str | list[str], fmt: str | None) -> str:
     if fmt:
         return fmt
-    return "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
+    first = path if isinstance(path, str) else path[0]
+    return "csv" if first.rstrip("/").lower().endswith(".csv") else "parquet"
 
 
 def read_declared(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: list[tuple[str, str]],
     fmt: str | None = None,
     optional: tuple[str, ...] = (),
@@ -61,7 +62,7 @@ def read_users(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return read_declared(spark, path, schemas.USERS, fmt, optional=("is_fraud",))
 
 
-def read_transactions(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Raw transactions as stored (attempt time as text)."""
     return read_declared(spark, path, schemas.TRANSACTIONS, fmt)
 
@@ -86,8 +87,10 @@ def load_users(spark: SparkSession, path: str, fmt: str | None = None, strict: b
     return with_instant(read_users(spark, path, fmt), "timestamp_reg", strict)
 
 
-def load_transactions(spark: SparkSession, path: str, fmt: str | None = None, strict: bool = True) -> DataFrame:
-    """Transactions with ``timestamp_tr`` as a UTC instant."""
+def load_transactions(
+    spark: SparkSession, path: str | list[str], fmt: str | None = None, strict: bool = True
+) -> DataFrame:
+    """Transactions with ``timestamp_tr`` as a UTC instant, from a table or some of its files."""
     return with_instant(read_transactions(spark, path, fmt), "timestamp_tr", strict)
 
 

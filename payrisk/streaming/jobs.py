@@ -60,12 +60,15 @@ def merge_transaction_files(
     spark: SparkSession, users_path: str, tx_path: str, folder: str, label: str = "is_fraud"
 ) -> DataFrame:
     """Merge each data file of ``tx_path`` as a batch named by its path, skipping
-    files merged before, and return the stored per-user table."""
+    files merged before, and return the stored per-user table.
+
+    All new files are merged together: the table is published once, however
+    many there are."""
     state = UserSignalState(spark, f"{folder}/state", _users(spark, users_path, label), label)
     done = state.merged_batches()
-    for f in data_files(spark, tx_path):
-        if f not in done:
-            state.merge(tables.load_transactions(spark, f), f)
+    new = [f for f in data_files(spark, tx_path) if f not in done]
+    if new:
+        state.merge(tables.load_transactions(spark, new), *new)
     return state.features()
 
 

@@ -130,14 +130,15 @@ class UserSignalState:
         signals = feat.value_signals(values, self.users, partials=partials)
         return feat.assemble(self.users, partials, signals, self.label)
 
-    def merge(self, batch: DataFrame, name: str) -> bool:
-        """Merge one batch of transactions (times as instants) under ``name``.
+    def merge(self, batch: DataFrame, *new: str) -> bool:
+        """Merge the transactions (times as instants) of one batch, or of several at once, under their names.
 
-        Returns False, changing nothing, when ``name`` was merged before.
+        Several batches cost one new version and one published table. Returns
+        False, changing nothing, when one of the names was merged before.
         """
         v, base, deltas = self._chain()
         names = self.merged_batches()
-        if name in names:
+        if not names.isdisjoint(new):
             return False
         out = f"{self.root}/v{v + 1}"
         part = feat.transaction_partials(batch)
@@ -153,7 +154,7 @@ class UserSignalState:
         sinks.write_table(values, f"{out}/{kind}/values")
         chain = (v + 1, []) if compact else (base, [*deltas, v + 1])
         sinks.write_table(self._assemble(*self._stored(*chain)), f"{out}/features")
-        listed = sorted(names | {name})
+        listed = sorted(names.union(new))
         sinks.write_table(self.spark.createDataFrame([(n,) for n in listed], "batch string"), f"{out}/batches")
         self._made.append(v + 1)
         self._drop_superseded(v + 1 if compact else None)

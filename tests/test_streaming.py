@@ -56,6 +56,19 @@ def test_incremental_merge_skips_replayed_batch(spark, sf_tiny, scratch_dir):
     assert _rows(state.features()) == _rows(expected)
 
 
+def test_new_files_are_merged_together(spark, sf_tiny, scratch_dir):
+    source = os.path.join(sf_tiny, "train_transactions.parquet")
+    tx_dir = _split_files(spark, source, os.path.join(scratch_dir, "tx"), 3)
+    users_path, folder = os.path.join(sf_tiny, "train_users.parquet"), os.path.join(scratch_dir, "job")
+    for versions in (1, 2, 2):
+        got = jobs.merge_transaction_files(spark, users_path, tx_dir, folder)
+        assert UserSignalState(spark, f"{folder}/state", tables.load_users(spark, users_path)).current() == versions
+        expected = feat.user_features(tables.load_users(spark, users_path), tables.load_transactions(spark, tx_dir))
+        assert _rows(got) == _rows(expected)
+        if versions == 1:
+            spark.read.parquet(source).limit(100).coalesce(1).write.mode("append").parquet(tx_dir)
+
+
 def test_stopped_merge_leaves_previous_version(spark, sf_tiny, scratch_dir):
     users = tables.load_users(spark, os.path.join(sf_tiny, "train_users.parquet"))
     tx = tables.load_transactions(spark, os.path.join(sf_tiny, "train_transactions.parquet"))
