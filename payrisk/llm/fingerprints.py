@@ -47,24 +47,23 @@ def _table(entries: Column) -> Column:
 
     Entered twice with opposite numbers, a digest is gone; empty cells are left out.
     """
-    empty = lambda c: (c["n"] == 0) & (c["digests"] == 0) & (c["checks"] == 0)
-
-    def step(state: Column, e: Column) -> Column:
-        last, same = state["last"], state["last"]["cell"] == e["cell"]
-        both = F.struct(
-            e["cell"].alias("cell"), (last["n"] + e["n"]).alias("n"), last["digests"].bitwiseXOR(e["digests"]).alias("digests"),
-            last["checks"].bitwiseXOR(e["checks"]).alias("checks"),
+    def add(x: Column, y: Column) -> Column:
+        return F.struct(
+            x["cell"].alias("cell"), (x["n"] + y["n"]).alias("n"), x["digests"].bitwiseXOR(y["digests"]).alias("digests"),
+            x["checks"].bitwiseXOR(y["checks"]).alias("checks"),
         )
-        done = F.when(same | empty(last), state["done"]).otherwise(F.concat(state["done"], F.array(last)))
-        return F.struct(done.alias("done"), F.when(same, both).otherwise(e).alias("last"))
 
-    zero = F.lit(0).cast("long")
-    none = F.struct(F.lit(-1).cast("long").alias("cell"), zero.alias("n"), zero.alias("digests"), zero.alias("checks"))
-    start = F.struct(F.filter(F.array(none), lambda _: F.lit(False)).alias("done"), none.alias("last"))
-    return F.aggregate(
-        F.sort_array(entries), start, step,
-        lambda s: F.when(empty(s["last"]), s["done"]).otherwise(F.concat(s["done"], F.array(s["last"]))),
-    )
+    def cells(e: Column) -> Column:
+        # Entries are taken by their places: a list that grows cell by cell would be copied for every cell.
+        starts = F.filter(F.sequence(F.lit(0), F.size(e) - 1), lambda i: (i == 0) | (F.get(e, i)["cell"] != F.get(e, i - 1)["cell"]))
+        return let(starts, lambda first: F.transform(first, lambda i, k: let(
+            F.coalesce(F.get(first, k + 1), F.size(e)) - i,
+            lambda n: F.when(n == 1, F.get(e, i)).otherwise(F.aggregate(F.slice(e, i + 2, n - 1), F.get(e, i), add)),
+        )))
+
+    return let(F.sort_array(entries), lambda e: F.when(F.size(e) == 0, e).otherwise(
+        F.filter(cells(e), lambda c: (c["n"] != 0) | (c["digests"] != 0) | (c["checks"] != 0))
+    ))
 
 
 def _peeled(table: Column, cells: int, rounds: int = 12) -> Column:
@@ -75,14 +74,18 @@ def _peeled(table: Column, cells: int, rounds: int = 12) -> Column:
     """
 
     def step(state: Column, _: Column) -> Column:
+        def alone(n: int) -> Column:
+            cells_of_one = F.filter(state["cells"], lambda c: (c["n"] == n) & (c["checks"] == _check(c["digests"])))
+            return F.array_distinct(F.transform(cells_of_one, lambda c: c["digests"]))
+
         def without(found: Column) -> Column:
-            out = F.flatten(F.transform(found, lambda f: _entries(F.array(f["digest"]), cells, -f["n"])))
-            return F.when(F.size(found) > 0, F.struct(
-                _table(F.concat(state["cells"], out)).alias("cells"), (state["found"] + F.size(found)).alias("found")
+            old, new, number = found["old"], found["new"], F.size(found["old"]) + F.size(found["new"])
+            return F.when(number > 0, F.struct(
+                _table(F.concat(state["cells"], _entries(old, cells, -1), _entries(new, cells, 1))).alias("cells"),
+                (state["found"] + number).alias("found"),
             )).otherwise(state)
 
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == _check(c["digests"])))
-        return let(F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["digests"].alias("digest")))), without)
+        return let(F.struct(alone(1).alias("old"), alone(-1).alias("new")), without)
 
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(rounds)), F.struct(table.alias("cells"), F.lit(0).alias("found")), step,

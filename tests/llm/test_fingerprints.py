@@ -1,8 +1,10 @@
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from payrisk.llm.fingerprints import compare_versions
+from payrisk.llm.fingerprints import compare_versions, likeness
 
 
 def test_likeness_is_that_of_the_paragraph_sets(spark):
@@ -36,3 +38,14 @@ def test_an_edit_leaves_the_rest_of_a_long_line_alike(spark):
 
 def test_empty_table(spark):
     assert compare_versions(spark.createDataFrame([], "old string, new string"), "old", "new").count() == 0
+
+
+def test_work_grows_with_the_number_of_paragraphs(spark):
+    def seconds(paragraphs: int, texts: int) -> float:
+        digests = lambda seed: F.transform(F.sequence(F.lit(1), F.lit(paragraphs)), lambda i: F.xxhash64("id", i, F.lit(seed)))
+        start = time.perf_counter()
+        assert spark.range(0, texts, 1, 4).select(likeness(digests(1), digests(2)).alias("x")).agg(F.max("x")).first()[0] == 0
+        return time.perf_counter() - start
+
+    short, long = (min(seconds(n, 12_000 // n) for _ in range(2)) for n in (30, 600))
+    assert long < 2 * short
