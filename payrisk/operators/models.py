@@ -30,8 +30,11 @@ def design(df: DataFrame, prep: Preprocessor, keep: list[str]) -> DataFrame:
 
 # Rows per training partition: small enough to spread a modest table over the
 # cores, large enough that per-task overhead does not dominate the many
-# passes of an iterative fit.
+# passes of an iterative fit. Every task of every pass reports to the driver, so
+# beyond PARTITIONS partitions grow up to MOST_ROWS before there are more of them.
 ROWS_PER_PARTITION = 20_000
+PARTITIONS = 24
+MOST_ROWS = 500_000
 
 
 def training_input(weighted: DataFrame, rows: int, prep: Preprocessor, label: str) -> DataFrame:
@@ -40,7 +43,7 @@ def training_input(weighted: DataFrame, rows: int, prep: Preprocessor, label: st
     Which partition a row is in, and its place there, depend on the rows alone
     and not on the cores, so that the same rows give the same model anywhere.
     """
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    parts = max(1, min(math.ceil(rows / ROWS_PER_PARTITION), PARTITIONS), math.ceil(rows / MOST_ROWS))
     placed = weighted.repartition(parts, *weighted.columns).sortWithinPartitions(*weighted.columns)
     return design(placed, prep, [F.col(label).cast("double").alias("label"), "weight"]).persist(StorageLevel.MEMORY_AND_DISK)
 

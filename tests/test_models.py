@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators.models import fit_boosted_trees, fit_logistic, fraud_scores
+from payrisk.operators.models import fit_boosted_trees, fit_logistic, fraud_scores, training_input
 from payrisk.operators.preprocessing import fit_preprocessor
 from payrisk.plans import payments, user_model
 
@@ -21,6 +21,15 @@ def test_models_depend_on_the_rows_and_not_on_their_places(spark):
         assert first == pytest.approx(second, abs=1e-12)
 
 
+def test_large_tables_are_not_trained_in_thousands_of_tasks(spark):
+    rows = spark.range(100).select((F.col("id") % 2).alias("is_fraud"), F.col("id").alias("x"), F.lit(1.0).alias("weight"))
+    prep = fit_preprocessor(rows, ["x"], [])
+    for n, parts in ((1, 1), (100_000, 5), (11_000_000, 24), (100_000_000, 200)):
+        data = training_input(rows, n, prep, "is_fraud")
+        assert data.rdd.getNumPartitions() == parts
+        data.unpersist()
+
+
 def test_user_model_laws(spark, sf_small):
     ev = user_model.train_and_evaluate(spark, sf_small).first()
     assert ev.holdout_users == -(-(ev.train_users + ev.holdout_users) // 5)
