@@ -177,7 +177,8 @@ def assemble(
     def zero(c: str, kind: str = "int") -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast(kind)
 
-    joined = u.join(partials, "id_user", "left").join(signals, "id_user", "left")
+    # One row per user on every side: shuffled, not sent through the driver.
+    joined = u.join(partials.hint("merge"), "id_user", "left").join(signals.hint("merge"), "id_user", "left")
     return joined.select(
         *keep,
         flag(delay_micros < F.lit(int(instant_seconds * MICROS_PER_SECOND))).alias("is_instant_registration"),

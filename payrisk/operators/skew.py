@@ -57,4 +57,5 @@ def salted_user_join(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
-    return salted.join(copies, [key, "_salt"])
+    # Users are as many as the data has: they are shuffled, not sent to every executor through the driver.
+    return salted.join(copies.hint("merge"), [key, "_salt"])

@@ -55,3 +55,11 @@ def test_features_ignore_row_order_and_partitioning(spark, scratch_dir):
     a = feat.user_features(users, tx).orderBy("id_user").collect()
     b = feat.user_features(users.repartition(3), tx.repartition(5, F.rand(7))).orderBy("id_user").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_users_are_not_sent_through_the_driver(spark):
+    users = spark.sql("select id as id_user, timestamp'2024-01-01' as timestamp_reg, 'DE' as reg_country, 'a@b.c' as email, 'ads' as traffic_type from range(9)")
+    tx = spark.sql("""select id as id_user, timestamp'2024-01-02' as timestamp_tr, 1.0D as amount, 'success' as status, 'x' as error_group,
+        'c' as card_mask_hash, 'h' as card_holder, 'DE' as card_country, 'DE' as payment_country from range(9)""")
+    plan = feat.user_features(users, tx)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 3  # users with their values, counts and signals
