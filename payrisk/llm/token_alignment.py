@@ -10,6 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from payrisk.session import written
 DISTINCT, IN_BLOCK = 250_000, 3_000_000
 #: Windows in a row of a block's list.
 LISTED = 20_000
+#: Windows of the documents that are measured and returned together, at most, unless it is one document.
+AT_ONCE = 200_000
+#: Kinds of rows of a block, in the order in which measuring reads them.
+PAIRS, LISTS, DOCUMENTS = 0, 1, 2
+MEASURES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 #: Characters of the words whose ids a worker remembers, about.
 REMEMBERED = 3_000_000
 #: What the second vocabulary writes for a space.
@@ -78,11 +84,14 @@ class BothIds(dict):
     def listed(self, ids: bytes) -> np.ndarray:
         return np.frombuffer(ids, self.listed_type).astype(np.int64)
 
+    def forget(self) -> None:
+        self.clear()
+        self._held = 0
+
     def learn(self, words: list[str]) -> None:
         """Remember the windows of new words; None where either side's tokens do not write the word back."""
         if self._held > REMEMBERED:
-            self.clear()
-            self._held = 0
+            self.forget()
         new = [w for w in words if w not in self]
         self._held += sum(map(len, new))
         tokens_a, tokens_b = self._tokens
@@ -187,6 +196,68 @@ def _flat(values) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(values), "=u4"), np.array([len(v) // 4 for v in values], np.int32)
 
 
+def _aligned(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, ids: np.ndarray, times: np.ndarray, best: np.ndarray, first: Vocabulary, second: Vocabulary):
+    """Of each listed window n_a, n_b, n_groups, n_links, n_best and count_sum, and its groups as text."""
+    at_a, at_b, both = meetings(a, b, first, second)
+    pair = np.searchsorted(ids, a[at_a] << 32 | b[at_b])
+    links = np.stack([both, np.ones(len(pair), np.int64), best[pair], times[pair]], 1).astype(np.int64)
+    begins = np.searchsorted(at_a, n_a.cumsum() - n_a)
+    ends_a, ends_b = (at_a[both] + 1).tolist(), (at_b[both] + 1).tolist()
+    a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    groups = [
+        ",".join(a[i:j]) + "|" + ",".join(b[k:m])
+        for i, j, k, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)
+    ]
+    edges = np.add.reduceat(both, begins, dtype=np.int64).cumsum().tolist()
+    return np.column_stack([n_a, n_b, np.add.reduceat(links, begins)]), [";".join(groups[i:j]) for i, j in zip([0, *edges], edges)]
+
+
+def _measure(first_file: str, second_file: str, at_once: int = AT_ONCE):
+    """Measure documents as they are read, after the pairs and the lists of their block."""
+
+    def of_documents(docs: pa.RecordBatch, of_window: np.ndarray, texts: list[str]) -> Iterator[pa.RecordBatch]:
+        edges, numbers = docs["windows"].offsets.to_numpy(), docs["windows"].values.to_numpy()
+        i = 0
+        while i < len(docs):
+            j = max(i + 1, int(np.searchsorted(edges, edges[i] + at_once, "right")) - 1)
+            some, cuts = numbers[edges[i] : edges[j]], edges[i : j + 1] - edges[i]
+            sums = np.concatenate([np.zeros((1, 6), np.int64), of_window[some].cumsum(0)])[cuts]
+            words = [texts[w] for w in some.tolist()]
+            groups = [";".join(words[k:m]) for k, m in zip(cuts.tolist(), cuts[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([docs["doc_id"][i:j], *map(pa.array, np.diff(sums, axis=0).T), pa.array(groups, pa.string())], MEASURES)
+            i = j
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = both_ids(first_file, second_file)
+        both.forget()  # only the vocabularies are needed here
+        block = None
+        for batch in batches:
+            blocks, kinds = batch["block"].to_numpy(), batch["kind"].to_numpy()
+            cuts = (np.diff(blocks).astype(bool) | np.diff(kinds).astype(bool)).nonzero()[0] + 1
+            for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+                if i == j:
+                    continue
+                if blocks[i] != block:
+                    block, met, sums, texts = blocks[i], [], [np.zeros((0, 6), np.int64)], []
+                part = batch.slice(i, j - i)
+                if kinds[i] == PAIRS:
+                    met.append([part[c].to_numpy(zero_copy_only=False) for c in ("at", "n", "best")])
+                elif kinds[i] == LISTS:
+                    met = [[np.concatenate(c) for c in zip(*met)]]
+                    for a, b, n_a, n_b in zip(*[part[c] for c in ("a", "b", "n_a", "n_b")]):
+                        counts, groups = _aligned(
+                            both.listed(a.as_py()), both.listed(b.as_py()), n_a.values.to_numpy(), n_b.values.to_numpy(),
+                            *met[0], both.first, both.second,
+                        )
+                        sums.append(counts)
+                        texts += groups
+                else:
+                    sums = [np.concatenate(sums)]
+                    yield from of_documents(part, sums[0], texts)
+
+    return measure
+
+
 def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct: int = DISTINCT) -> DataFrame:
     """How the tokens of two tokenizers lie over every text.
 
@@ -207,7 +278,8 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct:
     Texts are divided into windows at spaces that begin a token on both sides.
     Neighbouring documents form blocks of about ``distinct`` distinct windows,
     each of which, known by its ids, is aligned once. Only the counts of id pairs of each
-    block are joined with those of the whole table.
+    block are joined with those of the whole table. Of a block, a task holds the distinct
+    windows; its documents are read and returned a part at a time.
     """
     id_type = dict(docs.dtypes)["doc_id"]
     # As text, ids stay exact in pandas beside nulls.
@@ -218,6 +290,7 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct:
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = both_ids(byte_file, piece_file)
+        both.forget()
         for frame in frames:
             for block, a, b, sizes, times in zip(*[frame[c] for c in ("block", "a", "b", "n_a", "times")]):
                 a, b = both.listed(a), both.listed(b)
@@ -233,35 +306,13 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct:
     counts = counts.withColumn("best", F.col("n") == F.max("n").over(W.partitionBy("b")))
     met = in_block.select("block", "a", "b").join(counts, ["a", "b"])
 
-    def measure(rows: pd.DataFrame, met: pd.DataFrame) -> pd.DataFrame:
-        vocabularies = both_ids(byte_file, piece_file)
-        ids = met["a"].to_numpy() << 32 | met["b"].to_numpy()
-        order = np.argsort(ids)
-        ids, times, best = ids[order], met["n"].to_numpy()[order], met["best"].to_numpy()[order]
-        sums, texts = [np.zeros((0, 6), np.int64)], []
-        for a, b, n_a, n_b in rows[rows["at"].notna()].sort_values("at")[["a", "b", "n_a", "n_b"]].itertuples(index=False):
-            a, b = vocabularies.listed(a), vocabularies.listed(b)
-            at_a, at_b, both = meetings(a, b, vocabularies.first, vocabularies.second)
-            pair = np.searchsorted(ids, a[at_a] << 32 | b[at_b])
-            links = np.stack([both, np.ones(len(pair), np.int64), best[pair], times[pair]], 1).astype(np.int64)
-            begins = np.searchsorted(at_a, n_a.cumsum() - n_a)
-            sums.append(np.column_stack([n_a, n_b, np.add.reduceat(links, begins)]))
-            ends_a, ends_b = (at_a[both] + 1).tolist(), (at_b[both] + 1).tolist()
-            a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-            groups = [
-                ",".join(a[i:j]) + "|" + ",".join(b[k:m])
-                for i, j, k, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)
-            ]
-            edges = np.add.reduceat(both, begins, dtype=np.int64).cumsum().tolist()
-            texts += [";".join(groups[i:j]) for i, j in zip([0, *edges], edges)]
-        of_window = np.concatenate(sums)
-        docs = rows[rows["at"].isna()]
-        totals = np.array([of_window[w].sum(0) for w in docs["windows"]], np.int64).reshape(-1, 6)
-        out = pd.DataFrame(totals, columns=["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"])
-        out.insert(0, "doc_id", docs["doc_id"].to_numpy())
-        return out.assign(groups=[";".join([texts[i] for i in w.tolist()]) for w in docs["windows"]])
-
-    return numbered.groupBy("block").cogroup(met.groupBy("block")).applyInPandas(
-        measure,
+    rows = numbered.select(
+        "block", F.when(F.col("at").isNull(), DOCUMENTS).otherwise(LISTS).alias("kind"), "at", "doc_id", "windows", "a", "b", "n_a", "n_b",
+    ).unionByName(
+        met.select("block", F.lit(PAIRS).alias("kind"), F.shiftleft("a", 32).bitwiseOR(F.col("b")).alias("at"), "n", "best"),
+        allowMissingColumns=True,
+    )
+    return rows.repartition("block").sortWithinPartitions("block", "kind", "at").mapInArrow(
+        _measure(byte_file, piece_file),
         "doc_id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
     ).withColumn("doc_id", F.col("doc_id").cast(id_type))

@@ -1,11 +1,13 @@
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from payrisk.llm.token_alignment import align_tokenizers
+from payrisk.llm.token_alignment import DOCUMENTS, LISTS, PAIRS, _measure, align_tokenizers, both_ids
 
 TEXTS = [
     None, "", " ", "Same words here", "same  words\n\n here ", "<|endoftext|> x <s> </s> <0x41>", "a▁b", "naïve 日本語 \U0001f600 12345",
@@ -77,3 +79,24 @@ def test_texts_without_tokens_alone(spark, files):
     docs = spark.createDataFrame([(1, None), (1, None), (2, "a▁b")], "doc_id long, text string")
     rows = sorted(map(tuple, align_tokenizers(docs, *files).collect()))
     assert rows == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 1, 2)]
+
+
+def test_documents_of_a_block_are_returned_in_parts(files):
+    both = both_ids(*files)
+    both.learn(["Same", "words"])
+    (a, b), (c, d) = both["Same"][0], both["words"][0]
+    listed = [b"".join(np.frombuffer(i, "=u4").astype(both.listed_type).tobytes() for i in side) for side in ((a, c), (b, d))]
+    n_a, n_b = [len(a) // 4, len(c) // 4], [len(b) // 4, len(d) // 4]
+    met = np.unique([i << 32 | j for x, y in ((a, b), (c, d)) for i in np.frombuffer(x, "=u4").tolist() for j in np.frombuffer(y, "=u4").tolist()])
+    rows = [{"block": 7, "kind": PAIRS, "at": int(i), "n": 10, "best": True} for i in met]
+    rows.append({"block": 7, "kind": LISTS, "at": 0, "a": listed[0], "b": listed[1], "n_a": n_a, "n_b": n_b})
+    rows += [{"block": 7, "kind": DOCUMENTS, "doc_id": str(i), "windows": w} for i, w in enumerate([[0, 1], [], [1], [0, 1, 0], [1, 1]])]
+    schema = pa.schema([
+        ("block", pa.int64()), ("kind", pa.int32()), ("at", pa.int64()), ("doc_id", pa.string()), ("windows", pa.list_(pa.int32())), ("a", pa.binary()),
+        ("b", pa.binary()), ("n_a", pa.list_(pa.int32())), ("n_b", pa.list_(pa.int32())), ("n", pa.int64()), ("best", pa.bool_()),
+    ])
+    parts = list(_measure(*files, at_once=2)(pa.Table.from_pylist(rows, schema).to_batches(max_chunksize=3)))
+    assert [r["doc_id"] for p in parts for r in p.to_pylist()] == ["0", "1", "2", "3", "4"]
+    assert [r["n_a"] for p in parts for r in p.to_pylist()] == [sum(n_a), 0, n_a[1], 2 * n_a[0] + n_a[1], 2 * n_a[1]]
+    assert len(parts) >= 4
+    assert not both  # words are remembered only while texts are encoded
