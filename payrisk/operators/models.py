@@ -33,7 +33,7 @@ def design(df: DataFrame, prep: Preprocessor, keep: list[str]) -> DataFrame:
 # passes of an iterative fit. Every task of every pass reports to the driver, so
 # beyond PARTITIONS partitions grow up to MOST_ROWS before there are more of them.
 ROWS_PER_PARTITION = 20_000
-PARTITIONS = 24
+PARTITIONS = 10
 MOST_ROWS = 500_000
 
 

@@ -24,7 +24,7 @@ def test_models_depend_on_the_rows_and_not_on_their_places(spark):
 def test_large_tables_are_not_trained_in_thousands_of_tasks(spark):
     rows = spark.range(100).select((F.col("id") % 2).alias("is_fraud"), F.col("id").alias("x"), F.lit(1.0).alias("weight"))
     prep = fit_preprocessor(rows, ["x"], [])
-    for n, parts in ((1, 1), (100_000, 5), (11_000_000, 24), (100_000_000, 200)):
+    for n, parts in ((1, 1), (100_000, 5), (200_000, 10), (1_800_000, 10), (11_000_000, 22), (100_000_000, 200)):
         data = training_input(rows, n, prep, "is_fraud")
         assert data.rdd.getNumPartitions() == parts
         data.unpersist()
