@@ -30,6 +30,11 @@ def test_large_tables_are_not_trained_in_thousands_of_tasks(spark):
         data.unpersist()
 
 
+def test_scored_users_are_not_sent_through_the_driver(spark, sf_tiny):
+    plan = user_model._test_rows(spark, sf_tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") >= 3  # users with their values, counts and signals
+
+
 def test_user_model_laws(spark, sf_small):
     ev = user_model.train_and_evaluate(spark, sf_small).first()
     assert ev.holdout_users == -(-(ev.train_users + ev.holdout_users) // 5)
