@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -29,12 +28,12 @@ AT_ONCE = 200_000
 #: Kinds of rows of a block, in the order in which measuring reads them.
 PAIRS, LISTS, DOCUMENTS = 0, 1, 2
 MEASURES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-#: Characters of the words whose ids a worker remembers, about.
-REMEMBERED = 3_000_000
 #: What the second vocabulary writes for a space.
 SPACE = "▁"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"\s\s|^\s|\s$")
+TWO_SPACES = re.compile(r"\s\s")
+#: Characters of the texts whose new words are encoded together, about.
+TOGETHER = 500_000
 
 
 class Vocabulary:
@@ -44,13 +43,19 @@ class Vocabulary:
         self.tokens = np.array(tokens, object)
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
+        self.names = np.array([str(i) for i in range(len(tokens))], object)
+
+    def written(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """What the tokens of each of several id sequences in a row write, by their lengths."""
+        sizes = np.diff(np.append(0, self.sizes[ids].cumsum())[counts.cumsum()], prepend=0)
+        return _parts(b"".join(self.tokens[ids].tolist()), sizes)
 
 
 class PlainWords(WordIds):
     """The byte-level vocabulary, no string standing for a special token."""
 
-    def ids(self, word: str) -> list[int]:
-        return self._fast.encode_ordinary(word)
+    def ids(self, text: str) -> list[int]:
+        return self._fast.encode_ordinary(text)
 
     def tokens(self) -> list[bytes]:
         return [self._fast.decode_single_token_bytes(i) for i in range(self._fast.n_vocab)]
@@ -68,7 +73,6 @@ class BothIds(dict):
         import sentencepiece
 
         super().__init__()
-        self._held = 0
         self._words = PlainWords(byte_file)
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.first = Vocabulary(self._words.tokens())
@@ -77,38 +81,48 @@ class BothIds(dict):
             for i, p in enumerate(map(self._pieces.id_to_piece, range(self._pieces.get_piece_size())))
         ])
 
-        self._tokens = self.first.tokens.tolist(), self.second.tokens.tolist()
         #: Of ids in the lists of windows.
         self.listed_type = "=u2" if max(len(self.first.sizes), len(self.second.sizes)) <= 1 << 16 else "=u4"
 
     def listed(self, ids: bytes) -> np.ndarray:
         return np.frombuffer(ids, self.listed_type).astype(np.int64)
 
-    def forget(self) -> None:
-        self.clear()
-        self._held = 0
-
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: Iterable[str]) -> None:
         """Remember the windows of new words; None where either side's tokens do not write the word back."""
-        if self._held > REMEMBERED:
-            self.forget()
-        new = [w for w in words if w not in self]
-        self._held += sum(map(len, new))
-        tokens_a, tokens_b = self._tokens
+        new = {w for w in words if w not in self}
+        if not new:
+            return
+        # Words with no space at their ends are encoded as one text, the others alone.
+        plain = [w for w in new if w and not (w[0].isspace() or w[-1].isspace())]
+        others = list(new.difference(plain))
+        words = plain + others
+        texts = [(" " + w).encode() for w in words]
+        ids = [self._words.ids("".join([" " + w for w in plain])), *[self._words.ids(" " + w) for w in others]]
+        a = np.fromiter(chain.from_iterable(ids), "=u4")
+        n_a = np.diff(np.searchsorted(self.first.sizes[a].cumsum(), np.cumsum([len(t) for t in texts]), "right"), prepend=0)
         # The pieces' tokenizer adds the leading space itself.
-        for word, b in zip(new, self._pieces.encode(new, num_threads=1)):
-            a, whole = self._words.ids(" " + word), (" " + word).encode()
-            if b"".join([tokens_a[i] for i in a]) != whole or b"".join([tokens_b[i] for i in b]) != whole:
+        pieces = self._pieces.encode(words, num_threads=1)
+        b, n_b = np.fromiter(chain.from_iterable(pieces), "=u4"), np.array([len(x) for x in pieces], np.int64)
+        for word, text, by_a, by_b, of_a, of_b in zip(
+            words, texts, self.first.written(a, n_a), self.second.written(b, n_b), _parts(a.tobytes(), 4 * n_a), _parts(b.tobytes(), 4 * n_b)
+        ):
+            if not by_a == by_b == text:
                 self[word] = None
             elif " " in word:
-                self[word] = windows(np.array(a, "=u4"), np.array(b, "=u4"), self.first, self.second)
+                self[word] = windows(np.frombuffer(of_a, "=u4"), np.frombuffer(of_b, "=u4"), self.first, self.second)
             else:  # no other token begins with a space
-                self[word] = [(array("I", a).tobytes(), array("I", b).tobytes())]
+                self[word] = [(of_a, of_b)]
+
+
+def _parts(data: bytes, sizes: np.ndarray) -> list[bytes]:
+    """``data`` cut into parts of these sizes."""
+    ends = sizes.cumsum().tolist()
+    return [data[i:j] for i, j in zip([0, *ends], ends)]
 
 
 def spaced_words(text: str) -> list[str]:
     """What lies between the single spaces of a text, which has a space put before it."""
-    if not OTHER_SPACE.search(text):
+    if not (text[0].isspace() or text[-1].isspace() or TWO_SPACES.search(text)):
         return text.split(" ")
     first, *others = LONE_SPACE.split(" " + text)
     return [first[1:] if first.startswith(" ") else first, *others]
@@ -148,6 +162,14 @@ def _blocks(first_file: str, second_file: str, distinct: int):
         both = both_ids(first_file, second_file)
         block, known, of_word, docs, total = TaskContext.get().partitionId() << 32, {}, {}, [], 0
 
+        def documents(frame: pd.DataFrame) -> Iterator[tuple[str, list[str]]]:
+            """Each document's words; new ones are learnt for several documents at once, and forgotten after them."""
+            for _, some in frame.groupby(np.cumsum([len(t or "") for t in frame["text"]]) // TOGETHER):
+                words = [spaced_words(t) if t else [] for t in some["text"]]
+                both.clear()
+                both.learn(set(chain.from_iterable(words)).difference(of_word))
+                yield from zip(some["doc_id"], words)
+
         def close() -> Iterator[pd.DataFrame]:
             if docs:
                 yield rows([(block, doc_id, numbers, *[None] * 6) for doc_id, numbers in docs])
@@ -157,22 +179,20 @@ def _blocks(first_file: str, second_file: str, distinct: int):
                     (a, n_a), (b, n_b) = map(_flat, zip(*keys[i : i + LISTED]))
                     yield rows([(block, None, None, i, a.astype(both.listed_type).tobytes(), b.astype(both.listed_type).tobytes(), n_a, n_b, times[i : i + LISTED])])
 
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                words = spaced_words(text) if text else []
-                if docs and (len(known) > distinct or total + len(words) > IN_BLOCK):
-                    yield from close()
-                    block, known, of_word, docs, total = block + 1, {}, {}, [], 0
-                new = [w for w in set(words) if w not in of_word]
-                both.learn(new)
-                # Documents with a word that cannot be written back have no tokens, and add no windows.
-                if any(both[w] is None for w in new):
-                    words = []
-                else:
-                    of_word |= {w: [known.setdefault(ids, len(known)) for ids in both[w]] for w in new}
-                numbers = np.fromiter(chain.from_iterable([of_word[w] for w in words]), np.int32)
-                docs.append((doc_id, numbers))
-                total += len(numbers)
+        for doc_id, words in chain.from_iterable(map(documents, frames)):
+            if docs and (len(known) > distinct or total + len(words) > IN_BLOCK):
+                yield from close()
+                block, known, of_word, docs, total = block + 1, {}, {}, [], 0
+            new = set(words).difference(of_word)
+            both.learn(new)  # again, if the block that knew them has been closed
+            # Documents with a word that cannot be written back have no tokens, and add no windows.
+            if any(both[w] is None for w in new):
+                words = []
+            else:
+                of_word |= {w: [known.setdefault(ids, len(known)) for ids in both[w]] for w in new}
+            numbers = np.fromiter(chain.from_iterable(map(of_word.__getitem__, words)), np.int32)
+            docs.append((doc_id, numbers))
+            total += len(numbers)
         yield from close()
 
     return number
@@ -186,9 +206,10 @@ def meetings(a: np.ndarray, b: np.ndarray, first: Vocabulary, second: Vocabulary
     and whether both end there.
     """
     ends_a, ends_b = first.sizes[a].cumsum(), second.sizes[b].cumsum()
-    ends = np.union1d(ends_a, ends_b)
-    at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-    return at_a, at_b, (ends_a[at_a] == ends) & (ends_b[at_b] == ends)
+    ends = np.zeros((2, ends_a[-1] + 1), bool)
+    ends[0, ends_a] = ends[1, ends_b] = True
+    in_a, in_b = ends[:, ends.any(0)]
+    return in_a.cumsum() - in_a, in_b.cumsum() - in_b, in_a & in_b
 
 
 def _flat(values) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +224,7 @@ def _aligned(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, ids
     links = np.stack([both, np.ones(len(pair), np.int64), best[pair], times[pair]], 1).astype(np.int64)
     begins = np.searchsorted(at_a, n_a.cumsum() - n_a)
     ends_a, ends_b = (at_a[both] + 1).tolist(), (at_b[both] + 1).tolist()
-    a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    a, b = first.names[a].tolist(), second.names[b].tolist()
     groups = [
         ",".join(a[i:j]) + "|" + ",".join(b[k:m])
         for i, j, k, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)
@@ -229,7 +250,7 @@ def _measure(first_file: str, second_file: str, at_once: int = AT_ONCE):
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = both_ids(first_file, second_file)
-        both.forget()  # only the vocabularies are needed here
+        both.clear()  # only the vocabularies are needed here
         block = None
         for batch in batches:
             blocks, kinds = batch["block"].to_numpy(), batch["kind"].to_numpy()
@@ -290,7 +311,6 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, distinct:
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = both_ids(byte_file, piece_file)
-        both.forget()
         for frame in frames:
             for block, a, b, sizes, times in zip(*[frame[c] for c in ("block", "a", "b", "n_a", "times")]):
                 a, b = both.listed(a), both.listed(b)
