@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from payrisk.operators.explanations import explain
-from payrisk.plans.user_model import PREDICTORS, explain_test_users, test_user_scores as scores_of_test_users
+from payrisk.plans.user_model import PREDICTORS, _test_rows, explain_test_users, test_user_scores as scores_of_test_users
 
 NAMES = ["a", "b", "c", "unused"]
 
@@ -65,6 +65,13 @@ def test_parts_sum_to_the_log_odds(fitted):
     assert off.first()[0] < 1e-9
 
 
+def test_explained_users_are_not_sent_through_the_driver(spark, sf_tiny, fitted):
+    features = F.array("has_night_tx", "is_country_mismatch", "total_unique_cards", "success_rate")
+    explained = explain(_test_rows(spark, sf_tiny), fitted[2], features, NAMES, "id_user")
+    plan = explained._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") >= 3  # users with their values, counts and signals
+
+
 def test_every_test_user_is_explained(spark, sf_tiny, tmp_path):
     parts = explain_test_users(spark, sf_tiny, str(tmp_path))
     total = sum((F.col(n) for n in PREDICTORS), F.col("base_value"))
