@@ -7,7 +7,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from payrisk.llm.token_alignment import DOCUMENTS, LISTS, PAIRS, _measure, align_tokenizers, both_ids
+from payrisk.llm import token_alignment
+from payrisk.llm.token_alignment import DOCUMENTS, LISTS, PAIRS, BothIds, SingleWindows, _measure, align_tokenizers, both_ids
 
 TEXTS = [
     None, "", " ", "Same words here", "same  words\n\n here ", "<|endoftext|> x <s> </s> <0x41>", "a▁b", "naïve 日本語 \U0001f600 12345",
@@ -100,3 +101,18 @@ def test_documents_of_a_block_are_returned_in_parts(files):
     assert [r["n_a"] for p in parts for r in p.to_pylist()] == [sum(n_a), 0, n_a[1], 2 * n_a[0] + n_a[1], 2 * n_a[1]]
     assert len(parts) >= 4
     assert not both  # words are remembered only while texts are encoded
+
+
+@pytest.mark.parametrize("remembered, times", [(1_000_000, 1), (2, 2)])
+def test_words_are_encoded_once_while_they_are_remembered(files, monkeypatch, remembered, times):
+    both, encoded = both_ids(*files), []
+    monkeypatch.setattr(token_alignment, "REMEMBERED", remembered)
+    monkeypatch.setattr(both, "encode", lambda words, alone: encoded.extend(words) or BothIds.encode(both, words, alone))
+    singles = SingleWindows(both)
+    for words in (["uncharacteristically", "Same", "a▁b"], ["here", "Same", "two  spaces", "a▁b"]):
+        a, n_a, b, n_b = singles.of(pa.array(words))
+        kept = [w for w in words if "▁" not in w and " " not in w]
+        assert a.tolist() == [i for w in kept for i in both._words.ids(" " + w)]
+        assert b.tolist() == [i for w in kept for i in both._pieces.encode(w)]
+        assert [n > 0 for n in n_a] == [n > 0 for n in n_b] == [w in kept for w in words]
+    assert encoded.count("Same") == times
